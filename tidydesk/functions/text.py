@@ -39,10 +39,13 @@ def title_case(c: Column | str) -> Column:
     A letter that follows any non-letter starts a new run, so ``o'brien`` gives ``O'Brien`` and
     ``3rd`` gives ``3Rd``. ``initcap`` only starts words after a space, so a space is inserted
     after every non-letter, ``initcap`` is applied, and the inserted spaces are removed again.
-    Every step is a built-in expression that stays inside generated code.
+    Text where every letter run starts the text or follows a plain space (most text) takes
+    ``initcap`` alone. Every step is a built-in expression that stays inside generated code.
     """
-    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    s = _col(c)
+    spaced = F.regexp_replace(s, r"(\P{L})", "$1 ")
+    slow = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(s.rlike(r"[^\p{L} ]\p{L}"), slow).otherwise(F.initcap(s))
 
 
 def clean_name(c: Column | str) -> Column:

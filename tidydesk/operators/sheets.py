@@ -36,37 +36,80 @@ def normalize_headers(workbook_sheets: DataFrame) -> DataFrame:
     return raw.select("rawHeader", clean_header("rawHeader").alias("cleanName"))
 
 
-def _keyed_cells(cells: str = "cells"):
-    return F.transform(F.col(cells), lambda c: F.struct(clean_header(c["header"]).alias("k"), c["value"].alias("v")))
+# Bound on distinct header layouts that is broadcast to the merge; beyond it a shuffle join is used.
+MAX_BROADCAST_LAYOUTS = 100_000
 
 
-def merge_sheets(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+def header_layouts(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Distinct header rows of the kept rows with, per clean column, the cell positions mapping to it.
+
+    All rows of a sheet share one header row, so this table has one row per spelling and order of
+    headers, not per ticket: header normalisation runs on it instead of on every cell.
+    """
+    layouts = kept_rows.select(F.col("cells.header").alias("_headers")).distinct()
+    cleaned = layouts.withColumn("_clean", F.transform("_headers", clean_header))
+
+    def positions(name: str):
+        idx = F.sequence(F.lit(1), F.greatest(F.size("_clean"), F.lit(1)))
+        return F.filter(idx, lambda i: F.coalesce(F.try_element_at(F.col("_clean"), i) == F.lit(name), F.lit(False))).alias(name)
+
+    return cleaned.select("_headers", F.struct(*[positions(c) for c in columns]).alias("_pos"))
+
+
+def collect_layouts(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """The layout table, brought to the driver when it is within the broadcast bound.
+
+    Returns a broadcast local table when there are at most ``MAX_BROADCAST_LAYOUTS`` layouts,
+    otherwise the distributed table (the merge then joins with a shuffle).
+    """
+    layouts = header_layouts(kept_rows, columns)
+    rows = layouts.limit(MAX_BROADCAST_LAYOUTS + 1).collect()
+    if len(rows) > MAX_BROADCAST_LAYOUTS:
+        return layouts
+    spark = kept_rows.sparkSession
+    return F.broadcast(spark.createDataFrame(rows, layouts.schema))
+
+
+def merge_sheets(kept_rows: DataFrame, layouts: DataFrame | None = None, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Wide table of text cells: provenance plus one column per clean name.
 
     Each cell goes to the column its header normalises to; a column the sheet lacks is NULL, and
     when two cells of a row land in one column the first non-NULL one in cell order wins. Cell
-    text is copied unchanged. One output row per input row; runs as a projection, no shuffle.
+    text is copied unchanged. One output row per input row. Rows are joined to their header
+    layout (a broadcast of a small table) and then each column is a positional lookup.
     """
-    keyed = kept_rows.select(*PROVENANCE, _keyed_cells().alias("_kv"))
+    layouts = collect_layouts(kept_rows, columns) if layouts is None else layouts
+    rows = kept_rows.withColumn("_headers", F.col("cells.header"))
+    joined = rows.join(layouts, "_headers", "left")
 
     def pick(name: str):
-        hits = F.filter(F.col("_kv"), lambda e: (e["k"] == F.lit(name)) & e["v"].isNotNull())
-        return F.try_element_at(hits, F.lit(1))["v"].alias(name)
+        pos = F.col(f"_pos.{name}")
+        first = F.element_at(F.col("cells"), F.element_at(pos, 1))["value"]
+        first_non_null = F.aggregate(
+            pos, F.lit(None).cast("string"), lambda acc, i: F.coalesce(acc, F.element_at(F.col("cells"), i)["value"])
+        )
+        return (
+            F.when(F.size(pos) == 1, first).when(F.size(pos) > 1, first_non_null).alias(name)
+        )
+
+    return joined.select(*PROVENANCE, *[pick(c) for c in columns])
 
-    return keyed.select(*PROVENANCE, *[pick(c) for c in columns])
 
+def check_inputs(kept_rows: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """One row: merged row count, presence of the three turnaround columns, and ``passed``.
 
-def check_inputs(kept_rows: DataFrame) -> DataFrame:
-    """One row: merged row count, presence of the three turnaround columns, and ``passed``."""
+    A column is present when some kept sheet that has rows carries a header normalising to it.
+    """
+    layouts = collect_layouts(kept_rows) if layouts is None else layouts
 
     def has(name: str):
-        return F.max(F.exists("cells", lambda c: clean_header(c["header"]) == F.lit(name)))
+        return layouts.select(F.coalesce(F.max(F.size(f"_pos.{name}") > 0), F.lit(False))).scalar()
 
-    agg = kept_rows.agg(
-        F.count(F.lit(1)).alias("loadedRows"),
-        F.coalesce(has("logDate"), F.lit(False)).alias("hasLogDate"),
-        F.coalesce(has("resolutionDate"), F.lit(False)).alias("hasResolutionDate"),
-        F.coalesce(has("turnaroundTime"), F.lit(False)).alias("hasTurnaroundTime"),
+    agg = kept_rows.agg(F.count(F.lit(1)).alias("loadedRows")).select(
+        "loadedRows",
+        has("logDate").alias("hasLogDate"),
+        has("resolutionDate").alias("hasResolutionDate"),
+        has("turnaroundTime").alias("hasTurnaroundTime"),
     )
     return agg.withColumn(
         "passed",
@@ -74,9 +117,9 @@ def check_inputs(kept_rows: DataFrame) -> DataFrame:
     )
 
 
-def require_inputs(kept_rows: DataFrame) -> dict:
+def require_inputs(kept_rows: DataFrame, layouts: DataFrame | None = None) -> dict:
     """Run ``check_inputs`` and raise ``InputCheckError`` unless it passed; return its values."""
-    row = check_inputs(kept_rows).first().asDict()
+    row = check_inputs(kept_rows, layouts).first().asDict()
     if not row["passed"]:
         missing = [c for c in ("hasLogDate", "hasResolutionDate", "hasTurnaroundTime") if not row[c]]
         raise InputCheckError(

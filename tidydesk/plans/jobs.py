@@ -42,8 +42,8 @@ def merge_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_inputs(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    sheets.require_inputs(run.kept)
-    return sheets.check_inputs(run.kept)
+    sheets.require_inputs(run.kept, run.layouts)
+    return sheets.check_inputs(run.kept, run.layouts)
 
 
 def sheet_profile(spark: SparkSession, folder: str) -> DataFrame:

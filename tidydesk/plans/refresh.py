@@ -48,9 +48,14 @@ class Refresh:
     def excluded(self) -> DataFrame:
         return self.inputs.ticket_rows.filter(sheets.excluded_flag("_sheet", self.params.exclude_sheets))
 
+    @cached_property
+    def layouts(self) -> DataFrame:
+        """Distinct header layouts of the kept rows (collected once per run, size-checked)."""
+        return sheets.collect_layouts(self.kept)
+
     @cached_property
     def merged(self) -> DataFrame:
-        return sheets.merge_sheets(self.kept)
+        return sheets.merge_sheets(self.kept, self.layouts)
 
     @cached_property
     def cleaned_rows(self) -> DataFrame:
@@ -71,9 +76,14 @@ class Refresh:
             self.repaired if staging is None else staging, self.inputs.client_master, self.params, split
         )
 
+    @cached_property
+    def staged(self) -> DataFrame:
+        """The repaired rows, checkpointed once so the model's branches do not redo the cleaning."""
+        return cut_lineage(self.repaired)
+
     @cached_property
     def lazy_model(self) -> identity.CustomerModel:
-        return self.model()
+        return self.model(self.staged)
 
     def first_phase_counts(self) -> list[tuple[str, DataFrame]]:
         return [
@@ -121,7 +131,20 @@ class Refresh:
         return joined.select("_file", "_sheet", "_row", outcome.alias("outcome"))
 
     def match_coverage(self) -> DataFrame:
-        return match_coverage(self.lazy_model, self.repaired)
+        return match_coverage(self.lazy_model, self.staged)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the session's checkpoint folder.
+
+    The folder is the one the cluster names (``SparkContext.getCheckpointDir``); when none is set,
+    a ``_checkpoints`` folder under the session's warehouse (shared storage on a cluster) is used.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
+    return df.checkpoint(eager=True)
 
 
 def _whole():
@@ -148,7 +171,7 @@ def match_coverage(model: identity.CustomerModel, staging: DataFrame) -> DataFra
 
 def stage_clean_tickets(spark: SparkSession, run: Refresh) -> DataFrame:
     """First phase: check inputs, clean and repair, and store the staging table (replacing it)."""
-    checked = sheets.require_inputs(run.kept)
+    checked = sheets.require_inputs(run.kept, run.layouts)
     log.info("input check passed: %s", checked)
     profile = sheets.sheet_profile(run.inputs.workbook_sheets, run.inputs.ticket_rows, run.params.exclude_sheets)
     summary = profile.agg(
