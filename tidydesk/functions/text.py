@@ -9,8 +9,16 @@ from tidydesk.schemas import CANONICAL_COLUMNS
 
 # Unicode white space plus the separators U+001C..U+001F, as Python's str.strip() removes them.
 WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WHITESPACE = rf"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 _WHITESPACE_RUN = rf"(?U){WHITESPACE_CLASS}+"
+# The same characters listed one by one, for trimming without a regular expression: tab to
+# carriage return, the four separators, space, next line, no-break space, ogham space, the
+# en quad to hair space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Placeholder names that mean "no name", compared in lower case after stripping.
 NAME_PLACEHOLDERS = ("", "nan", "none", "null")
@@ -28,9 +36,9 @@ def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs, newlines, no-break spaces included).
 
     Inner white space is kept, NULL stays NULL and text that becomes empty stays empty.
-    Spark's ``trim`` removes only spaces, so a Unicode-aware regular expression is used.
+    Plain ``trim`` removes only spaces, so the full set of white-space characters is given.
     """
-    return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ cleaning is never recomputed by the identity branches.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ class Refresh:
 
     @cached_property
     def staged(self) -> DataFrame:
-        """The repaired rows, checkpointed once so the model's branches do not redo the cleaning."""
+        """The repaired rows, written once so the model's branches do not redo the cleaning."""
         return cut_lineage(self.repaired)
 
     @cached_property
@@ -135,16 +136,21 @@ class Refresh:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the session's checkpoint folder.
+    """Write ``df`` once as Parquet into the session's checkpoint folder and read it back.
 
     The folder is the one the cluster names (``SparkContext.getCheckpointDir``); when none is set,
     a ``_checkpoints`` folder under the session's warehouse (shared storage on a cluster) is used.
+    Parquet keeps the cut columnar, so later branches prune columns and push filters into it, and
+    the data is computed exactly once.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
-    return df.checkpoint(eager=True)
+    target = f"{sc.getCheckpointDir().rstrip('/')}/tidydesk-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def _whole():
