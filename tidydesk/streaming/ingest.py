@@ -37,12 +37,18 @@ DELIVERY_SCHEMA = T.StructType(list(TICKET_ROWS_SCHEMA.fields) + [T.StructField(
 CHECK_FLAGS = ("hasLogDate", "hasResolutionDate", "hasTurnaroundTime")
 
 
+# The file source ignores files much older than the newest one it has seen (7 days by default);
+# a sheet delivered late must still be read, so the age limit is set beyond any real delay.
+MAX_FILE_AGE = "36500d"
+
+
 def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of delivered sheet rows, oldest files first."""
+    """Streaming DataFrame of delivered sheet rows, oldest files first, none skipped for age."""
     return (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
 
