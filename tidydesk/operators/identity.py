@@ -35,6 +35,26 @@ from tidydesk.schemas import (
 
 PROFILE, PHONE = "profile", "phone"
 
+# Reference SQL (DuckDB) for the client-master quality counts.
+CLIENT_LINK_QUALITY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS clientRows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT profileId, phoneNumber, phoneNumber2 FROM client_master))
+            AS BIGINT) AS exactRepeats,
+       CAST(count(*) FILTER (WHERE profileId IS NULL) AS BIGINT) AS nullProfile,
+       (SELECT CAST(count(*) AS BIGINT) FROM (
+            SELECT profileId FROM client_master WHERE profileId IS NOT NULL GROUP BY profileId HAVING count(*) > 1))
+            AS repeatedProfiles,
+       (SELECT CAST(count(*) AS BIGINT) FROM (
+            SELECT phone FROM (
+                SELECT trim(phoneNumber) AS phone, profileId FROM client_master
+                UNION ALL SELECT trim(phoneNumber2), profileId FROM client_master)
+            WHERE phone IS NOT NULL AND profileId IS NOT NULL
+            GROUP BY phone HAVING count(DISTINCT profileId) >= 2)) AS sharedPhones,
+       CAST(count(*) FILTER (WHERE starts_with(trim(phoneNumber), '0')) AS BIGINT) AS localFormatPhones,
+       CAST(count(*) FILTER (WHERE phoneNumber <> trim(phoneNumber)) AS BIGINT) AS paddedPhones
+FROM client_master
+"""
+
 
 def customer_candidates(staging: DataFrame) -> DataFrame:
     """Distinct (name, number, gender, dateOfBirth, accountType, branch) with the earliest provenance.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidydesk.functions.ids import fallback_id
 from tidydesk.functions.text import UNKNOWN
 from tidydesk.params import RunParams
-from tidydesk.schemas import CUSTOMER_COLUMNS, REQUIRED_COLUMNS
+from tidydesk.schemas import CUSTOMER_COLUMNS, PROVENANCE_ORDER, REQUIRED_COLUMNS
 
 
 class ConstraintViolation(RuntimeError):
@@ -98,6 +98,11 @@ def apply_constraints(
     return fixed_customers, fixed_complaints
 
 
+def preview_rows(df: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` rows in provenance order (a top-k, so no full sort), for logs."""
+    return df.orderBy(*[F.col(c) for c in PROVENANCE_ORDER if c in df.columns]).limit(n)
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     return df.select(F.count(F.lit(1)).cast("bigint").alias("rows"))
 

@@ -8,11 +8,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.text import clean_header
-from tidydesk.schemas import CLEAN_COLUMNS, PROVENANCE
+from tidydesk.schemas import CANONICAL_COLUMNS, CLEAN_COLUMNS, PROVENANCE
 
 DEFAULT_EXCLUDE = ("Unresolved",)
 
 
+def _clean_header_sql(raw: str) -> str:
+    """DuckDB expression for the clean column name of header text ``raw`` (reference SQL)."""
+    words = f"regexp_split_to_array(regexp_replace({raw}, '^\\s+|\\s+$', '', 'g'), '\\s+')"
+    camel = (
+        f"(lower(({words})[1]) || coalesce(array_to_string(list_transform(({words})[2:], "
+        f"lambda x: upper(x[1]) || lower(x[2:])), ''), ''))"
+    )
+    renamed = f"(CASE {camel} WHEN 'tat' THEN 'turnaroundTime' WHEN 'dob' THEN 'dateOfBirth' ELSE {camel} END)"
+    cases = " ".join(f"WHEN '{c.lower()}' THEN '{c}'" for c in CANONICAL_COLUMNS)
+    return f"(CASE lower({renamed}) {cases} ELSE {renamed} END)"
+
+
+# Reference SQL (DuckDB) for the header map: one row per distinct raw header text.
+HEADER_NAMES_SQL = f"""
+SELECT rawHeader, {_clean_header_sql("rawHeader")} AS cleanName
+FROM (SELECT DISTINCT unnest(headers) AS rawHeader FROM workbook_sheets)
+"""
+
+# Reference SQL (DuckDB) for the default exclusion: rows of sheets not named exactly Unresolved.
+KEPT_ROWS_SQL = "SELECT * FROM ticket_rows WHERE _sheet <> 'Unresolved'"
+
+# Reference SQL (DuckDB) for the sheet log: deliveries, distinct rows and latest column count.
+SHEET_PROFILE_SQL = """
+WITH latest AS (
+    SELECT _file, _sheet, count(*) AS deliveries,
+           arg_max(_sheet_pos, received_at) AS _sheet_pos, arg_max(len(headers), received_at) AS columnCount
+    FROM workbook_sheets GROUP BY _file, _sheet),
+rows_per_sheet AS (SELECT _file, _sheet, count(DISTINCT _row) AS rowCount FROM ticket_rows GROUP BY _file, _sheet)
+SELECT l._file, l._sheet, CAST(l._sheet_pos AS INTEGER) AS _sheet_pos, CAST(l.deliveries AS BIGINT) AS deliveries,
+       CAST(coalesce(r.rowCount, 0) AS BIGINT) AS rowCount, CAST(l.columnCount AS INTEGER) AS columnCount,
+       l._sheet = 'Unresolved' AS excluded
+FROM latest l LEFT JOIN rows_per_sheet r USING (_file, _sheet)
+"""
+
+# Reference SQL (DuckDB) for header drift over the latest delivery of each kept sheet.
+HEADER_DRIFT_SQL = f"""
+WITH latest AS (
+    SELECT _file, _sheet, arg_max(headers, received_at) AS headers FROM workbook_sheets
+    WHERE _sheet <> 'Unresolved' GROUP BY _file, _sheet),
+named AS (
+    SELECT _file, _sheet, rawHeader, {_clean_header_sql("rawHeader")} AS cleanName
+    FROM (SELECT _file, _sheet, unnest(headers) AS rawHeader FROM latest))
+SELECT cleanName, CAST(count(DISTINCT rawHeader) AS BIGINT) AS spellings,
+       CAST(count(DISTINCT _file || chr(1) || _sheet) AS BIGINT) AS sheetsWith,
+       CAST((SELECT count(*) FROM latest) - count(DISTINCT _file || chr(1) || _sheet) AS BIGINT) AS sheetsWithout
+FROM named GROUP BY cleanName
+"""
+
+# Reference SQL (DuckDB) for the merged wide table: cells pivoted by clean name, first non-NULL wins.
+MERGED_SHEETS_SQL = f"""
+WITH kept AS (SELECT *, row_number() OVER () AS rid FROM ticket_rows WHERE _sheet <> 'Unresolved'),
+cells AS (SELECT rid, unnest(cells) AS c, generate_subscripts(cells, 1) AS pos FROM kept),
+named AS (SELECT rid, pos, c.value AS value, {_clean_header_sql("c.header")} AS cleanName FROM cells),
+picked AS (
+    SELECT rid, cleanName, arg_min(value, pos) AS value FROM named WHERE value IS NOT NULL GROUP BY rid, cleanName)
+SELECT k._file, k._sheet, k._sheet_pos, k._row,
+       {", ".join(f"max(CASE WHEN p.cleanName = '{c}' THEN p.value END) AS {c}" for c in CLEAN_COLUMNS)}
+FROM kept k LEFT JOIN picked p ON k.rid = p.rid
+GROUP BY k.rid, k._file, k._sheet, k._sheet_pos, k._row
+"""
+
+
 class InputCheckError(RuntimeError):
     """Raised when the merged sheets cannot feed the job."""
 

@@ -188,6 +188,7 @@ def stage_clean_tickets(spark: SparkSession, run: Refresh) -> DataFrame:
     counts = {r["stage"]: r["rows"] for r in quality.stage_rows(run.first_phase_counts()).collect()}
     counts["duplicatesRemoved"] = counts["merged"] - counts["cleaned"]
     log.info("stage counts: %s", counts)
+    log.info("staging preview: %s", [r.asDict() for r in quality.preview_rows(staged).collect()])
     return staged
 
 
