@@ -98,8 +98,9 @@ def normalize_headers(workbook_sheets: DataFrame) -> DataFrame:
     return raw.select("rawHeader", clean_header("rawHeader").alias("cleanName"))
 
 
-# Bound on distinct header layouts that is broadcast to the merge; beyond it a shuffle join is used.
-MAX_BROADCAST_LAYOUTS = 100_000
+# Bound on distinct header layouts that is broadcast to the merge (a layout row is about 1 KB, so
+# the broadcast stays near 10 MB); beyond it a shuffle join is used.
+MAX_BROADCAST_LAYOUTS = 10_000
 
 
 def header_layouts(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:

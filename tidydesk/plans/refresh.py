@@ -86,12 +86,15 @@ class Refresh:
     def lazy_model(self) -> identity.CustomerModel:
         return self.model(self.staged)
 
-    def first_phase_counts(self) -> list[tuple[str, DataFrame]]:
+    def first_phase_counts(self, staged: DataFrame | None = None) -> list[tuple[str, DataFrame]]:
+        """Stage inputs for counting. The merge is one row per kept row, and staging has one row
+        per cleaned ticket, so those counts read the kept rows and the stored staging instead of
+        recomputing the merge and the cleaning."""
         return [
             ("loaded", self.inputs.ticket_rows),
             ("excluded", self.excluded),
-            ("merged", self.merged),
-            ("cleaned", self.clean),
+            ("merged", self.kept),
+            ("cleaned", self.staged if staged is None else staged),
         ]
 
     def stage_counts(self) -> DataFrame:
@@ -185,7 +188,7 @@ def stage_clean_tickets(spark: SparkSession, run: Refresh) -> DataFrame:
     ).first()
     log.info("sheet profile: %s", summary.asDict())
     staged = write_table(run.repaired, run.params.staging_table)
-    counts = {r["stage"]: r["rows"] for r in quality.stage_rows(run.first_phase_counts()).collect()}
+    counts = {r["stage"]: r["rows"] for r in quality.stage_rows(run.first_phase_counts(staged)).collect()}
     counts["duplicatesRemoved"] = counts["merged"] - counts["cleaned"]
     log.info("stage counts: %s", counts)
     log.info("staging preview: %s", [r.asDict() for r in quality.preview_rows(staged).collect()])
