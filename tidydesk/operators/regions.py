@@ -33,11 +33,29 @@ def region_candidate(raw: Column | str) -> Column:
     return title_case(strip_text(raw))
 
 
+_BEST_OF_CANDIDATE: dict = {}
+
+
 def best_region(candidate: Column, names: list[tuple[int, str]]) -> Column:
     """Struct(score, negPos, name) of the best-scoring valid name; ties go to the smaller pos."""
     return best_match(candidate, names)
 
 
+def _best_of_candidate_column(names: list[tuple[int, str]]) -> Column:
+    """``best_region`` over column ``_x``, built once per Spark context and name list.
+
+    The expression holds thousands of nodes; building it once saves that work on every query.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (id(sc), tuple(names))
+    if key not in _BEST_OF_CANDIDATE:
+        _BEST_OF_CANDIDATE.clear()
+        _BEST_OF_CANDIDATE[key] = best_region(F.col("_x"), names)
+    return _BEST_OF_CANDIDATE[key]
+
+
 def _corrected(candidate: Column, best: Column, names, threshold: float, prefer_exact: bool) -> Column:
     chosen = F.when(best["score"] >= F.lit(threshold), best["name"]).otherwise(F.lit(UNKNOWN))
     if prefer_exact:
@@ -56,7 +74,7 @@ def region_map(
     """Distinct raw region texts (NULL included) with the corrected region and best score."""
     distinct_raw = raw_regions.select(F.col(raw_col).alias("rawRegion")).distinct()
     with_best = distinct_raw.withColumn("_x", region_candidate("rawRegion")).withColumn(
-        "_best", best_region(F.col("_x"), names)
+        "_best", _best_of_candidate_column(names)
     )
     return with_best.select(
         "rawRegion",
