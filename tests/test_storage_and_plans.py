@@ -93,3 +93,35 @@ def test_status_counts_sum_to_complaints(run):
     assert sum(r.totalComplaints for r in reports.customer_overview(m.customers, m.complaints).collect()) == total
     staged = run.staged.count()
     assert staged == total + m.rejects.count()
+
+
+def test_rep_workload_and_channel_mix_match_brute_force(run):
+    from collections import defaultdict
+
+    complaints = run.lazy_model.complaints
+    rows = complaints.select("logDate", "nameOfCcRep", "complaintSource", "status", "turnaroundTime").collect()
+    per_rep = defaultdict(lambda: [0, 0, []])
+    per_channel = defaultdict(int)
+    per_month = defaultdict(int)
+    for r in rows:
+        month = r.logDate.strftime("%B").ljust(9) + " " + r.logDate.strftime("%Y")
+        per_month[month] += 1
+        per_channel[(month, r.complaintSource)] += 1
+        if r.nameOfCcRep is not None:
+            e = per_rep[(month, r.nameOfCcRep)]
+            e[0] += 1
+            e[1] += r.status == "Resolved"
+            if r.turnaroundTime is not None:
+                e[2].append(r.turnaroundTime)
+    got = {(r.month, r.nameOfCcRep): (r.complaints, r.resolvedCount, r.avgTurnaroundTime)
+           for r in reports.rep_workload(complaints).collect()}
+    want = {k: (v[0], v[1], (sum(v[2]) / len(v[2])) if v[2] else None) for k, v in per_rep.items()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:2] == want[k][:2]
+        assert (got[k][2] is None) == (want[k][2] is None)
+        assert got[k][2] is None or abs(got[k][2] - want[k][2]) < 1e-9
+    mix = {(r.month, r.complaintSource): (r.complaints, r.share) for r in reports.channel_mix(complaints).collect()}
+    assert {k: v[0] for k, v in mix.items()} == dict(per_channel)
+    for (month, _), (n, share) in mix.items():
+        assert share == (n * 20000 + per_month[month]) // (2 * per_month[month]) / 100

@@ -184,6 +184,48 @@ def approx_monthly_top_types(complaints: DataFrame, min_share: float = 0.1) -> D
     )
 
 
+def rep_workload(complaints: DataFrame) -> DataFrame:
+    """Per contact-centre rep and calendar month: complaints, resolved count and rate, mean turnaround.
+
+    Complaints without a rep or a log date are left out. Ordered by month, newest first, then by
+    complaints, largest first.
+    """
+    kept = complaints.filter(F.col("nameOfCcRep").isNotNull() & F.col("logDate").isNotNull())
+    agg = kept.groupBy(month_start("logDate").alias("_month"), "nameOfCcRep").agg(
+        F.count(F.lit(1)).alias("complaints"),
+        F.count_if(F.col("status") == F.lit(RESOLVED)).alias("resolvedCount"),
+        F.avg("turnaroundTime").alias("avgTurnaroundTime"),
+    )
+    return agg.orderBy(F.desc("_month"), F.desc("complaints"), "nameOfCcRep").select(
+        month_label("_month").alias("month"),
+        "nameOfCcRep",
+        F.col("complaints").cast("bigint"),
+        F.col("resolvedCount").cast("bigint"),
+        percentage("resolvedCount", "complaints").alias("resolutionRate"),
+        F.col("avgTurnaroundTime").cast("double"),
+    )
+
+
+def channel_mix(complaints: DataFrame) -> DataFrame:
+    """Per calendar month and complaint source (NULL included): complaints and share of the month.
+
+    The month totals come from a window over the aggregated rows (a few sources per month), not
+    over the complaints.
+    """
+    from pyspark.sql import Window
+
+    dated = complaints.filter(F.col("logDate").isNotNull())
+    agg = dated.groupBy(month_start("logDate").alias("_month"), "complaintSource").agg(
+        F.count(F.lit(1)).alias("complaints")
+    ).withColumn("_monthTotal", F.sum("complaints").over(Window.partitionBy("_month")))
+    return agg.orderBy(F.desc("_month"), F.desc("complaints"), "complaintSource").select(
+        month_label("_month").alias("month"),
+        "complaintSource",
+        F.col("complaints").cast("bigint"),
+        percentage("complaints", "_monthTotal").alias("share"),
+    )
+
+
 def lookup_customer_complaints(
     customers: DataFrame,
     complaints: DataFrame,

@@ -303,6 +303,14 @@ def approx_monthly_top_types(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_monthly_top_types(_run(spark, folder).lazy_model.complaints)
 
 
+def rep_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rep_workload(_run(spark, folder).lazy_model.complaints)
+
+
+def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_mix(_run(spark, folder).lazy_model.complaints)
+
+
 def lookup_customer_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Look up the customer of the earliest valid ticket by the phone as it was typed on it."""
     run = _run(spark, folder)
