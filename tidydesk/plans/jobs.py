@@ -288,7 +288,7 @@ def monthly_complaint_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regional_resolution_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.regional_resolution_from_raw(_run(spark, folder).repaired)
+    return reports.regional_resolution_from_raw(_run(spark, folder).staged)
 
 
 def approx_regional_customers(spark: SparkSession, folder: str) -> DataFrame:
