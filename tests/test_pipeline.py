@@ -152,3 +152,17 @@ def test_identity_is_stable(worked):
     assert a == b
     keys = identity.customer_identity_map(model.candidates, model.links).collect()
     assert sorted(k.keyType for k in keys) == ["phone", "phone", "profile"]
+
+
+def test_cleaning_ignores_order_and_partitioning(spark, small_dir):
+    from collections import Counter
+
+    from tidydesk.sources.tables import read_inputs
+
+    inputs = read_inputs(spark, small_dir)
+    shuffled = Inputs(inputs.ticket_rows.repartition(7, "_row").sortWithinPartitions(F.rand(3)),
+                      inputs.workbook_sheets, inputs.client_master, inputs.region_names)
+    a = Counter(tuple(r) for r in Refresh(inputs).clean.collect())
+    b = Counter(tuple(r) for r in Refresh(shuffled).clean.collect())
+    assert a == b
+    assert sum(a.values()) == len(a)
