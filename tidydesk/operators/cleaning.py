@@ -36,9 +36,11 @@ def clean_columns(merged: DataFrame, region_names: list[tuple[int, str]], params
     by the ordered format list; title case for free text; region snapped to the valid list;
     phone to the international layout; branch only stripped.
     """
-    regions = region_map(
-        merged.select(F.col("region").alias("rawRegion")), region_names, params.region_threshold, params.prefer_exact
-    ).select(F.col("rawRegion").alias("_rawRegion"), F.col("region").alias("_region"))
+    regions = collect_region_map(
+        region_map(
+            merged.select(F.col("region").alias("rawRegion")), region_names, params.region_threshold, params.prefer_exact
+        ).select(F.col("rawRegion").alias("_rawRegion"), F.col("region").alias("_region"))
+    )
 
     def rule(c: str):
         if c == "name":
@@ -60,6 +62,23 @@ def clean_columns(merged: DataFrame, region_names: list[tuple[int, str]], params
     return joined.select(*PROVENANCE, *[rule(c).alias(c) for c in CLEAN_COLUMNS])
 
 
+# Distinct region texts brought to the driver and broadcast to the cleaning; beyond this bound
+# the map is joined with a shuffle (adaptive execution then splits hot region texts).
+MAX_BROADCAST_REGION_TEXTS = 100_000
+
+
+def collect_region_map(mapping: DataFrame) -> DataFrame:
+    """The text-to-region map as a broadcast local table when it is within the bound.
+
+    Scoring then runs once, in the job that collects the map, and the big side of the join is
+    never shuffled.
+    """
+    rows = mapping.limit(MAX_BROADCAST_REGION_TEXTS + 1).collect()
+    if len(rows) > MAX_BROADCAST_REGION_TEXTS:
+        return mapping
+    return F.broadcast(mapping.sparkSession.createDataFrame(rows, mapping.schema))
+
+
 def _first_provenance():
     return F.min(F.struct(*[F.col(c) for c in PROVENANCE_ORDER])).alias("_keeper")
 
