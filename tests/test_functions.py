@@ -1,4 +1,7 @@
-"""Unit cases for the per-value rules, evaluated by Spark on rows the tests build."""
+"""Unit cases for the per-value rules, evaluated by Spark on rows the tests build.
+
+Names, phone numbers and dates below are made up for the tests.
+"""
 
 from __future__ import annotations
 
