@@ -13,7 +13,8 @@ Progress lives in the query's checkpoint; a batch that is replayed after a stop
 files into the same folder, so nothing is lost or counted twice. Staging is the store with equal
 rows removed (earliest provenance kept) and turnaround repaired, so a repeated delivery adds
 nothing and an earlier copy that arrives late becomes the keeper. After each batch the staging
-table and any registered summaries are rewritten from the store.
+table is rewritten from the store, and each registered summary recomputes only the keys (months
+or regions) that the batch's rows touch.
 """
 
 from __future__ import annotations
@@ -60,8 +61,10 @@ class CleanStore:
     spark: SparkSession
     path: str
 
-    def write_batch(self, cleaned: DataFrame, batch_id: int) -> None:
-        cleaned.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/rows/batch={batch_id}")
+    def write_batch(self, cleaned: DataFrame, batch_id: int) -> DataFrame:
+        target = f"{self.path.rstrip('/')}/rows/batch={batch_id}"
+        cleaned.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(cleaned.schema).parquet(target)
 
     def write_check(self, check: DataFrame, batch_id: int) -> None:
         check.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/checks/batch={batch_id}")
@@ -97,7 +100,8 @@ class CleanStore:
         return turnaround.repair_turnaround(self.clean())
 
 
-BatchHook = Callable[[DataFrame, int], None]
+# A hook gets current staging, the batch id and the batch's own repaired rows.
+BatchHook = Callable[[DataFrame, int, DataFrame], None]
 
 
 @dataclass
@@ -117,13 +121,13 @@ class SheetIngest:
         self.store.write_check(check, batch_id)
         merged = sheets.merge_sheets(kept, layouts)
         cleaned = cleaning.dedupe_rows(cleaning.clean_columns(merged, self.region_names, self.params))
-        self.store.write_batch(cleaned.select(*PROVENANCE, *CLEAN_COLUMNS), batch_id)
+        stored = self.store.write_batch(cleaned.select(*PROVENANCE, *CLEAN_COLUMNS), batch_id)
         log.info("batch %s stored; input check so far: %s", batch_id, self.store.checks())
         staging = self.staging()
         if self.staging_table:
             write_table(staging, self.staging_table)
         for hook in self.hooks:
-            hook(staging, batch_id)
+            hook(staging, batch_id, turnaround.repair_turnaround(stored))
 
     def staging(self) -> DataFrame:
         """Current staging rows; raises when the rows so far cannot pass the input check."""

@@ -1,31 +1,75 @@
 """Report summaries kept current while sheets arrive, as hooks of the ingest's micro-batches.
 
-After each batch the hook rebuilds the report from current staging (the client link and IDs are
-functions of each ticket, so the result equals the batch report over everything delivered so far)
-and replaces the summary table. A month or region that gets rows long after it ended simply
-changes again; nothing is dropped for lateness.
+A summary row depends only on the staged tickets of its key (a calendar month of log date, or a
+region): the client link and the customer ID are functions of each ticket. So after each batch the
+hook collects the keys that the batch's rows touch (a bounded set: months of the calendar, names
+of the region list), recomputes the report for staging rows with those keys only - the filter is
+on grouping columns, so Spark applies it before deduplication - and keeps the other rows of the
+previous summary. A month or region that gets rows long after it ended simply changes again;
+nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidydesk.functions.reporting import month_label, month_start
 from tidydesk.operators import identity, reports
+from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
-from tidydesk.sources.storage import read_table, write_table
+from tidydesk.sources.storage import qualified, read_table, write_table
 from tidydesk.sources.tables import Inputs
 from tidydesk.streaming.ingest import ingest_sheets
-from tidydesk.operators.regions import region_list
 
 Report = Callable[[DataFrame], DataFrame]
 
+# Most keys one batch may touch before the hook recomputes the whole summary instead.
+MAX_TOUCHED_KEYS = 10_000
+
+
+@dataclass(frozen=True)
+class SummarySpec:
+    """A report, the summary column holding its key, and the same key computed on staging rows."""
+
+    report: Report
+    key_column: str
+    staging_key: Callable[[RunParams], Column]
+
+
+def _month_key(params: RunParams) -> Column:
+    # Complaints without a log date are counted in the month of as_of.
+    return month_label(month_start(F.coalesce(F.col("logDate"), F.lit(params.as_of).cast("date"))))
+
+
+MONTHLY = SummarySpec(reports.monthly_complaint_summary, "month", _month_key)
+REGIONAL = SummarySpec(reports.regional_stats, "region", lambda params: F.col("region"))
+
+
+def _table_exists(spark: SparkSession, table: str, namespace: str) -> bool:
+    return spark.catalog.tableExists(qualified(table, namespace).replace("`", ""))
+
 
-def summary_hook(client_master: DataFrame, params: RunParams, report: Report, table: str, namespace: str):
-    def hook(staging: DataFrame, batch_id: int) -> None:
-        model = identity.build_model(staging, client_master, params)
-        write_table(report(model.complaints), table, namespace)
+def summary_hook(client_master: DataFrame, params: RunParams, spec: SummarySpec, table: str, namespace: str):
+    def hook(staging: DataFrame, batch_id: int, batch_rows: DataFrame) -> None:
+        spark = staging.sparkSession
+        key = spec.staging_key(params)
+        touched = [r[0] for r in batch_rows.select(key).distinct().limit(MAX_TOUCHED_KEYS + 1).collect()]
+        touched = [k for k in touched if k is not None]
+        # The first batch of a stream rebuilds the table, so rows of an earlier stream never linger.
+        previous = batch_id > 0 and _table_exists(spark, table, namespace)
+        if previous and len(touched) <= MAX_TOUCHED_KEYS:
+            scope = staging.filter(key.isin(*touched)) if touched else staging.limit(0)
+            kept_rows = read_table(spark, table, namespace).filter(~F.col(spec.key_column).isin(*touched)).collect()
+        else:
+            scope, kept_rows = staging, []
+        fresh = spec.report(identity.build_model(scope, client_master, params).complaints)
+        if kept_rows:
+            fresh = fresh.unionByName(spark.createDataFrame(kept_rows, fresh.schema))
+        write_table(fresh, table, namespace)
 
     return hook
 
@@ -35,13 +79,13 @@ def stream_summary(
     inputs: Inputs,
     landing: str,
     work_dir: str,
-    report: Report,
+    spec: SummarySpec,
     table: str,
     params: RunParams = RunParams(),
     files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Ingest every delivery in ``landing`` and keep ``table`` equal to ``report`` over staging."""
-    hook = summary_hook(inputs.client_master, params, report, table, params.namespace)
+    """Ingest every delivery in ``landing`` and keep ``table`` equal to the report over staging."""
+    hook = summary_hook(inputs.client_master, params, spec, table, params.namespace)
     ingest_sheets(
         spark, landing, work_dir, region_list(inputs.region_names), params, hooks=[hook],
         files_per_trigger=files_per_trigger,
@@ -54,7 +98,7 @@ def stream_monthly_summary(
 ) -> DataFrame:
     """Monthly complaint summary kept current as sheets arrive (table ``stream_monthly_summary``)."""
     return stream_summary(
-        spark, inputs, landing, work_dir, reports.monthly_complaint_summary, "stream_monthly_summary", params,
+        spark, inputs, landing, work_dir, MONTHLY, "stream_monthly_summary", params,
         files_per_trigger,
     )
 
@@ -64,5 +108,5 @@ def stream_regional_stats(
 ) -> DataFrame:
     """Regional resolution figures kept current as sheets arrive (table ``stream_regional_stats``)."""
     return stream_summary(
-        spark, inputs, landing, work_dir, reports.regional_stats, "stream_regional_stats", params, files_per_trigger
+        spark, inputs, landing, work_dir, REGIONAL, "stream_regional_stats", params, files_per_trigger
     )
