@@ -125,3 +125,27 @@ def test_rep_workload_and_channel_mix_match_brute_force(run):
     assert {k: v[0] for k, v in mix.items()} == dict(per_channel)
     for (month, _), (n, share) in mix.items():
         assert share == (n * 20000 + per_month[month]) // (2 * per_month[month]) / 100
+
+
+def test_catalog_views_equal_reports(spark, run):
+    from tidydesk.plans import views
+
+    refresh.publish_model(spark, run.lazy_model, "test_model")
+    counts = {r.viewName: r.rows for r in views.create_catalog_views(spark, "test_model").collect()}
+    customers = spark.table("test_model.customers")
+    complaints = spark.table("test_model.complaints")
+    frames = {
+        "vw_customer_overview": reports.customer_overview(customers, complaints),
+        "vw_complaint_summary": reports.complaint_summary(customers, complaints),
+        "vw_regional_stats": reports.regional_stats(complaints),
+        "vw_complaint_status": reports.complaint_status(complaints),
+        "vw_monthly_trends": reports.monthly_trends(complaints),
+    }
+    for name, df in frames.items():
+        stored = spark.table(f"test_model.{name}")
+        assert stored.columns == df.columns, name
+        assert _rows(stored) == _rows(df), name
+        assert counts[name] == df.count()
+    assert [tuple(r) for r in spark.table("test_model.vw_monthly_trends").collect()] == [
+        tuple(r) for r in frames["vw_monthly_trends"].collect()
+    ]

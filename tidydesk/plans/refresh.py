@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidydesk.operators import cleaning, identity, quality, reports, sheets, turnaround
 from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
+from tidydesk.plans import views as views_sql
 from tidydesk.sources.storage import ensure_namespace, read_table, write_table
 from tidydesk.sources.tables import Inputs
 
@@ -256,7 +257,12 @@ def write_lookup_layout(spark: SparkSession, model: identity.CustomerModel, name
 
 
 def register_views(spark: SparkSession, namespace: str, limits: tuple[int, int] = (24, 72)) -> DataFrame:
-    """Create or replace the five report views over the published tables; return their row counts."""
+    """Create or replace the five report views over the published tables; return their row counts.
+
+    Each report is stored as a catalog view in ``namespace`` (for any SQL client of the metastore)
+    and registered as a session view under its bare name (for this application's SQL).
+    """
+    views_sql.create_catalog_views(spark, namespace, limits)
     customers = read_table(spark, "customers", namespace)
     complaints = read_table(spark, "complaints", namespace)
     views = {
