@@ -62,6 +62,7 @@ def test_lookup_layout_prunes_regions(spark, run):
     assert "PartitionFilters: [isnotnull(region" in plan
     assert _rows(picked.select(*model.complaints.columns)) == _rows(model.complaints.filter(F.col("region") == region))
     assert stored.count() == model.complaints.count()
+    assert stored.columns == model.complaints.columns
 
 
 def test_views_and_sql(spark, run):

@@ -19,6 +19,7 @@ from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
 from tidydesk.plans import views as views_sql
 from tidydesk.sources.storage import ensure_namespace, read_table, write_table
+from tidydesk.schemas import COMPLAINT_COLUMNS
 from tidydesk.sources.tables import Inputs
 
 log = logging.getLogger("tidydesk")
@@ -253,7 +254,8 @@ def write_lookup_layout(spark: SparkSession, model: identity.CustomerModel, name
     quality.enforce_checks(model.customers, model.complaints)
     ensure_namespace(spark, namespace)
     _write_layout(model, namespace)
-    return read_table(spark, "complaints", namespace)
+    # A partitioned table lists its partition column last; keep the published column order.
+    return read_table(spark, "complaints", namespace).select(*COMPLAINT_COLUMNS)
 
 
 def register_views(spark: SparkSession, namespace: str, limits: tuple[int, int] = (24, 72)) -> DataFrame:
