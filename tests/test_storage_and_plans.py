@@ -150,3 +150,16 @@ def test_catalog_views_equal_reports(spark, run):
     assert [tuple(r) for r in spark.table("test_model.vw_monthly_trends").collect()] == [
         tuple(r) for r in frames["vw_monthly_trends"].collect()
     ]
+
+
+def test_count_laws(run):
+    from tidydesk.operators import cleaning
+
+    stages = {r.stage: r.rows for r in run.stage_counts().collect()}
+    assert stages["loaded"] == stages["excluded"] + stages["merged"]
+    assert stages["cleaned"] == stages["complaints"] + stages["rejects"]
+    assert stages["duplicatesRemoved"] == stages["merged"] - stages["cleaned"]
+    audit = cleaning.phone_format_audit(run.merged).collect()
+    assert sum(r.rows for r in audit) == stages["merged"]
+    groups = cleaning.duplicate_ticket_groups(run.cleaned_rows).collect()
+    assert sum(r.duplicatesRemoved for r in groups) == stages["duplicatesRemoved"]
