@@ -163,3 +163,13 @@ def test_count_laws(run):
     assert sum(r.rows for r in audit) == stages["merged"]
     groups = cleaning.duplicate_ticket_groups(run.cleaned_rows).collect()
     assert sum(r.duplicatesRemoved for r in groups) == stages["duplicatesRemoved"]
+
+
+def test_repair_counts_match_audit(run):
+    from tidydesk.operators import turnaround
+
+    audit = turnaround.tat_audit(run.clean).first()
+    rules = {r.rule: r["count"] for r in turnaround.turnaround_repairs(run.clean).groupBy("rule").count().collect()}
+    assert audit.missingBefore - audit.missingAfter == rules.get("imputed", 0)
+    assert audit.negativeBefore - audit.negativeAfter == rules.get("swapped", 0) + rules.get("recomputed", 0)
+    assert audit.validAfter + audit.missingAfter == run.clean.count()
