@@ -173,3 +173,16 @@ def test_repair_counts_match_audit(run):
     assert audit.missingBefore - audit.missingAfter == rules.get("imputed", 0)
     assert audit.negativeBefore - audit.negativeAfter == rules.get("swapped", 0) + rules.get("recomputed", 0)
     assert audit.validAfter + audit.missingAfter == run.clean.count()
+
+
+def test_approximate_reports_within_bounds(run):
+    complaints = run.lazy_model.complaints
+    exact_regions = {r.region: r.uniqueCustomers for r in reports.regional_stats(complaints).collect()}
+    for r in reports.approx_regional_customers(complaints).collect():
+        assert abs(r.approxUniqueCustomers - exact_regions[r.region]) <= 0.05 * exact_regions[r.region]
+    monthly = {r.month: r for r in reports.monthly_trends(complaints).collect()}
+    for r in reports.approx_monthly_customers(complaints).collect():
+        assert r.totalComplaints == monthly[r.month].totalComplaints
+        assert abs(r.approxUniqueCustomers - monthly[r.month].uniqueCustomers) <= 0.05 * monthly[r.month].uniqueCustomers
+    for r in reports.approx_monthly_top_types(complaints).collect():
+        assert r.share >= 0.1 and r.month in monthly
