@@ -45,7 +45,7 @@ def test_second_phone_copy(clients, staging):
 
 
 def test_keys_and_ids(spark, clients, staging):
-    links = identity.phone_links(staging, clients)
+    links = identity.phone_links(clients)
     resolved = identity.resolve_customer_ids(staging, links, RunParams()).collect()
     by_number = {r.number: r for r in resolved}
     assert by_number["+233244000002"].keyType == "profile"

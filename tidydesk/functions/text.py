@@ -74,7 +74,7 @@ def camel_header(c: Column | str) -> Column:
     first = F.lower(F.element_at(words, 1))
     rest = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
     tail = F.array_join(
-        F.transform(rest, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 20)))),
+        F.transform(rest, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(w.substr(F.lit(2), F.length(w))))),
         "",
     )
     return F.concat(first, tail)

@@ -15,6 +15,7 @@ from tidydesk.functions.text import clean_name, strip_text, title_case
 from tidydesk.functions.values import normalize_phone, parse_date, parse_turnaround, phone_rule
 from tidydesk.operators.regions import region_map
 from tidydesk.params import RunParams
+from tidydesk.sources.storage import cut_lineage
 from tidydesk.schemas import (
     CLEAN_COLUMNS,
     DATE_COLUMNS,
@@ -36,7 +37,8 @@ def clean_columns(merged: DataFrame, region_names: list[tuple[int, str]], params
     by the ordered format list; title case for free text; region snapped to the valid list;
     phone to the international layout; branch only stripped.
     """
-    regions = collect_region_map(
+    # Written out, so each text is scored once and the join is picked by the map's true size.
+    regions = cut_lineage(
         region_map(
             merged.select(F.col("region").alias("rawRegion")), region_names, params.region_threshold, params.prefer_exact
         ).select(F.col("rawRegion").alias("_rawRegion"), F.col("region").alias("_region"))
@@ -62,23 +64,6 @@ def clean_columns(merged: DataFrame, region_names: list[tuple[int, str]], params
     return joined.select(*PROVENANCE, *[rule(c).alias(c) for c in CLEAN_COLUMNS])
 
 
-# Distinct region texts brought to the driver and broadcast to the cleaning; beyond this bound
-# the map is joined with a shuffle (adaptive execution then splits hot region texts).
-MAX_BROADCAST_REGION_TEXTS = 100_000
-
-
-def collect_region_map(mapping: DataFrame) -> DataFrame:
-    """The text-to-region map as a broadcast local table when it is within the bound.
-
-    Scoring then runs once, in the job that collects the map, and the big side of the join is
-    never shuffled.
-    """
-    rows = mapping.limit(MAX_BROADCAST_REGION_TEXTS + 1).collect()
-    if len(rows) > MAX_BROADCAST_REGION_TEXTS:
-        return mapping
-    return F.broadcast(mapping.sparkSession.createDataFrame(rows, mapping.schema))
-
-
 def _first_provenance():
     return F.min(F.struct(*[F.col(c) for c in PROVENANCE_ORDER])).alias("_keeper")
 
@@ -89,7 +74,8 @@ def dedupe_rows(cleaned: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     The earliest provenance is the smallest (_file, _sheet_pos, _row). The result does not depend
     on input order or partitioning.
     """
-    kept = cleaned.groupBy(*columns).agg(_first_provenance())
+    # The digest leads the key, so sorting compares texts only between rows with equal digests.
+    kept = cleaned.groupBy(F.xxhash64(*columns).alias("_digest"), *columns).agg(_first_provenance())
     return kept.select(*[F.col(f"_keeper.{c}").alias(c) for c in PROVENANCE], *columns)
 
 

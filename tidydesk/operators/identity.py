@@ -120,9 +120,9 @@ def sync_number2(profile_links: DataFrame, client_master: DataFrame) -> DataFram
     return profiles.join(number2_by_profile(client_master), "profileId", "left").select("profileId", "number2")
 
 
-def phone_links(staging: DataFrame, client_master: DataFrame) -> DataFrame:
-    """One row per linked staged phone: (number, profileId, number2)."""
-    profiles = sync_profile_ids(staging, client_master).filter(F.col("profileId").isNotNull())
+def phone_links(client_master: DataFrame) -> DataFrame:
+    """One row per client phone: (number, profileId, number2)."""
+    profiles = profile_by_phone(client_master).select(F.col("phone").alias("number"), "profileId")
     return profiles.join(number2_by_profile(client_master), "profileId", "left").select("number", "profileId", "number2")
 
 
@@ -134,7 +134,10 @@ def identity_key(profile: Column, number: Column) -> tuple[Column, Column]:
 
 def _with_links(df: DataFrame, links: DataFrame, params: RunParams) -> DataFrame:
     """Attach profileId, number2, keyType, key and customerId by phone."""
-    joined = df.join(links, "number", "left")
+    # Rows without a phone match nothing; a key of their own keeps them from meeting in one partition.
+    phone = F.coalesce(F.col("number"), F.concat(F.lit("none "), F.xxhash64(*df.columns).cast("string")))
+    keyed = df.withColumn("_phone", phone).join(links.withColumnRenamed("number", "_phone"), "_phone", "left")
+    joined = keyed.drop("_phone")
     key_type, key = identity_key(F.col("profileId"), F.col("number"))
     return (
         joined.withColumn("keyType", key_type)
@@ -223,7 +226,7 @@ def build_model(
     candidates (with the six customer columns and provenance) and the complaint rows.
     """
     candidates, complaint_side = (split or default_split)(staging)
-    links = phone_links(complaint_side, client_master)
+    links = phone_links(client_master)
     customers = build_customers(candidates, links, params)
     resolved = resolve_customer_ids(complaint_side, links, params)
     complaints = build_complaints(resolved, params.as_of)

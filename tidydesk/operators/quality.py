@@ -76,9 +76,11 @@ def constrain_customers(customers: DataFrame, params: RunParams = RunParams()) -
     """NULL name to Unknown, NULL-phone rows removed, NULL customerId to a content-derived fallback ID."""
     fixed = customers.withColumn("name", F.coalesce(F.col("name"), F.lit(UNKNOWN))).filter(F.col("number").isNotNull())
     others = [F.col(c) for c in CUSTOMER_COLUMNS if c != "customerId"]
-    return fixed.withColumn(
-        "customerId", F.coalesce(F.col("customerId"), fallback_id(params.id_salt, *others))
-    ).select(*customers.columns)
+    # Equal rows without an ID are counted and spread again, each with its own number in the digest.
+    unnamed = fixed.filter(F.col("customerId").isNull()).groupBy(*[c for c in customers.columns if c != "customerId"]).count()
+    spread = unnamed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    named = spread.withColumn("customerId", fallback_id(params.id_salt, *others, F.col("_copy")))
+    return fixed.filter(F.col("customerId").isNotNull()).select(*customers.columns).unionByName(named.select(*customers.columns))
 
 
 def constrain_complaints(complaints: DataFrame, params: RunParams = RunParams()) -> DataFrame:

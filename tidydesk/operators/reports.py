@@ -8,7 +8,7 @@ task. Shares of the total use a scalar subquery instead of a second scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidydesk.functions.reporting import month_label, month_start, percentage, turnaround_category
@@ -89,13 +89,12 @@ def regional_resolution_from_raw(repaired: DataFrame) -> DataFrame:
 
 def complaint_status(complaints: DataFrame) -> DataFrame:
     """Per status (NULL included): count, share of all complaints, mean turnaround, date range."""
-    total = complaints.select(F.count(F.lit(1))).scalar()
     agg = complaints.groupBy("status").agg(
         F.count(F.lit(1)).alias("complaintCount"),
         F.avg("turnaroundTime").alias("avgTurnaroundTime"),
         F.min("logDate").alias("oldestComplaint"),
         F.max("logDate").alias("newestComplaint"),
-    ).withColumn("_total", total)
+    ).withColumn("_total", F.sum("complaintCount").over(Window.partitionBy()))
     return agg.select(
         "status",
         F.col("complaintCount").cast("bigint"),

@@ -98,11 +98,6 @@ def normalize_headers(workbook_sheets: DataFrame) -> DataFrame:
     return raw.select("rawHeader", clean_header("rawHeader").alias("cleanName"))
 
 
-# Bound on distinct header layouts that is broadcast to the merge (a layout row is about 1 KB, so
-# the broadcast stays near 10 MB); beyond it a shuffle join is used.
-MAX_BROADCAST_LAYOUTS = 10_000
-
-
 def header_layouts(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Distinct header rows of the kept rows with, per clean column, the cell positions mapping to it.
 
@@ -119,29 +114,15 @@ def header_layouts(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS)
     return cleaned.select("_headers", F.struct(*[positions(c) for c in columns]).alias("_pos"))
 
 
-def collect_layouts(kept_rows: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """The layout table, brought to the driver when it is within the broadcast bound.
-
-    Returns a broadcast local table when there are at most ``MAX_BROADCAST_LAYOUTS`` layouts,
-    otherwise the distributed table (the merge then joins with a shuffle).
-    """
-    layouts = header_layouts(kept_rows, columns)
-    rows = layouts.limit(MAX_BROADCAST_LAYOUTS + 1).collect()
-    if len(rows) > MAX_BROADCAST_LAYOUTS:
-        return layouts
-    spark = kept_rows.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, layouts.schema))
-
-
 def merge_sheets(kept_rows: DataFrame, layouts: DataFrame | None = None, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Wide table of text cells: provenance plus one column per clean name.
 
     Each cell goes to the column its header normalises to; a column the sheet lacks is NULL, and
     when two cells of a row land in one column the first non-NULL one in cell order wins. Cell
     text is copied unchanged. One output row per input row. Rows are joined to their header
-    layout (a broadcast of a small table) and then each column is a positional lookup.
+    layout (a small table) and then each column is a positional lookup.
     """
-    layouts = collect_layouts(kept_rows, columns) if layouts is None else layouts
+    layouts = header_layouts(kept_rows, columns) if layouts is None else layouts
     rows = kept_rows.withColumn("_headers", F.col("cells.header"))
     joined = rows.join(layouts, "_headers", "left")
 
@@ -163,7 +144,7 @@ def check_inputs(kept_rows: DataFrame, layouts: DataFrame | None = None) -> Data
 
     A column is present when some kept sheet that has rows carries a header normalising to it.
     """
-    layouts = collect_layouts(kept_rows) if layouts is None else layouts
+    layouts = header_layouts(kept_rows) if layouts is None else layouts
 
     def has(name: str):
         return layouts.select(F.coalesce(F.max(F.size(f"_pos.{name}") > 0), F.lit(False))).scalar()

@@ -8,6 +8,8 @@ the model in the ``customer_model`` namespace).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tidydesk.schemas import CUSTOMER_SPLIT_COLUMNS, PROVENANCE, PROVENANCE_ORDE
 from tidydesk.sources.storage import read_table, write_table
 from tidydesk.sources.tables import read_inputs
 
+log = logging.getLogger("tidydesk")
+
 
 def _run(spark: SparkSession, folder: str, params: RunParams | None = None) -> refresh.Refresh:
     return refresh.Refresh(read_inputs(spark, folder), params or RunParams())
@@ -126,7 +130,10 @@ def duplicate_ticket_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned tickets with turnaround repaired from their dates."""
-    return _run(spark, folder).repaired
+    run = _run(spark, folder)
+    sheets.require_inputs(run.kept, run.layouts)
+    log.info("turnaround before and after: %s", [r.asDict() for r in turnaround.tat_audit(run.clean).collect()])
+    return run.repaired
 
 
 def turnaround_repairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,22 +323,22 @@ def complaint_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: complaints, customers, mean turnaround and resolution rate."""
-    return reports.regional_stats(_run(spark, folder).lazy_model.complaints)
+    return reports.regional_stats(_run(spark, folder).complaints)
 
 
 def complaint_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per status: complaints, share, mean turnaround and date range."""
-    return reports.complaint_status(_run(spark, folder).lazy_model.complaints)
+    return reports.complaint_status(_run(spark, folder).complaints)
 
 
 def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: complaints, customers, mean turnaround, top type and region."""
-    return reports.monthly_trends(_run(spark, folder).lazy_model.complaints)
+    return reports.monthly_trends(_run(spark, folder).complaints)
 
 
 def monthly_complaint_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: complaints, customers and mean turnaround."""
-    return reports.monthly_complaint_summary(_run(spark, folder).lazy_model.complaints)
+    return reports.monthly_complaint_summary(_run(spark, folder).complaints)
 
 
 def regional_resolution_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,27 +348,27 @@ def regional_resolution_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_regional_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: complaints and a sketch estimate of distinct customers."""
-    return reports.approx_regional_customers(_run(spark, folder).lazy_model.complaints)
+    return reports.approx_regional_customers(_run(spark, folder).complaints)
 
 
 def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: complaints and a sketch estimate of distinct customers."""
-    return reports.approx_monthly_customers(_run(spark, folder).lazy_model.complaints)
+    return reports.approx_monthly_customers(_run(spark, folder).complaints)
 
 
 def approx_monthly_top_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: complaint types with at least a tenth of the month."""
-    return reports.approx_monthly_top_types(_run(spark, folder).lazy_model.complaints)
+    return reports.approx_monthly_top_types(_run(spark, folder).complaints)
 
 
 def rep_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Per contact-centre rep and month: complaints, resolution and mean turnaround."""
-    return reports.rep_workload(_run(spark, folder).lazy_model.complaints)
+    return reports.rep_workload(_run(spark, folder).complaints)
 
 
 def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and complaint source: complaints and share of the month."""
-    return reports.channel_mix(_run(spark, folder).lazy_model.complaints)
+    return reports.channel_mix(_run(spark, folder).complaints)
 
 
 def lookup_customer_complaints(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,7 +401,7 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly summary table and return it."""
     run = _run(spark, folder)
-    return refresh.materialize_monthly_summary(spark, run.lazy_model.complaints, run.params.namespace)
+    return refresh.materialize_monthly_summary(spark, run.complaints, run.params.namespace)
 
 
 def run_sql(spark: SparkSession, folder: str) -> DataFrame:

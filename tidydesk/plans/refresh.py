@@ -8,7 +8,6 @@ cleaning is never recomputed by the identity branches.
 from __future__ import annotations
 
 import logging
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tidydesk.operators import cleaning, identity, quality, reports, sheets, tur
 from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
 from tidydesk.plans import views as views_sql
-from tidydesk.sources.storage import ensure_namespace, read_table, write_table
+from tidydesk.sources.storage import cut_lineage, point_table, read_table, write_files, write_table
 from tidydesk.schemas import COMPLAINT_COLUMNS
 from tidydesk.sources.tables import Inputs
 
@@ -53,8 +52,8 @@ class Refresh:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        """Distinct header layouts of the kept rows (collected once per run, size-checked)."""
-        return sheets.collect_layouts(self.kept)
+        """Distinct header layouts of the kept rows, computed once per run."""
+        return cut_lineage(sheets.header_layouts(self.kept))
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -84,6 +83,11 @@ class Refresh:
         """The repaired rows, written once so the model's branches do not redo the cleaning."""
         return cut_lineage(self.repaired)
 
+    @cached_property
+    def complaints(self) -> DataFrame:
+        """The model's complaints straight from the repaired rows, for reports that read nothing else."""
+        return self.model().complaints
+
     @cached_property
     def lazy_model(self) -> identity.CustomerModel:
         return self.model(self.staged)
@@ -140,24 +144,6 @@ class Refresh:
         return match_coverage(self.lazy_model, self.staged)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet into the session's checkpoint folder and read it back.
-
-    The folder is the one the cluster names (``SparkContext.getCheckpointDir``); when none is set,
-    a ``_checkpoints`` folder under the session's warehouse (shared storage on a cluster) is used.
-    Parquet keeps the cut columnar, so later branches prune columns and push filters into it, and
-    the data is computed exactly once.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
-    target = f"{sc.getCheckpointDir().rstrip('/')}/tidydesk-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
-
-
 def _whole():
     from pyspark.sql import Window
 
@@ -213,19 +199,30 @@ def build_customer_model(
 
 
 def publish_model(spark: SparkSession, model: identity.CustomerModel, namespace: str, layout: bool = False) -> DataFrame:
+    """Publish a model's customers, complaints and rejects (see ``publish_tables``)."""
+    return publish_tables(spark, model.customers, model.complaints, model.rejects, namespace, layout)
+
+
+def publish_tables(
+    spark: SparkSession, customers: DataFrame, complaints: DataFrame, rejects: DataFrame, namespace: str, layout: bool = False
+) -> DataFrame:
     """Replace customers, complaints and rejects in ``namespace`` only after every check passes.
 
-    Other tables of the namespace are left alone. With ``layout`` the tables are stored for
-    lookups (see ``write_lookup_layout``).
+    The three tables are written to new folders and checked there. Only then do their names move to
+    the new files, so a failure before that changes nothing in the namespace. Other tables of the
+    namespace are left alone. With ``layout`` the tables are stored for lookups (see
+    ``write_lookup_layout``).
     """
-    quality.enforce_checks(model.customers, model.complaints)
-    ensure_namespace(spark, namespace)
-    if layout:
-        _write_layout(model, namespace)
-    else:
-        write_table(model.customers, "customers", namespace)
-        write_table(model.complaints, "complaints", namespace)
-    write_table(model.rejects, "rejects", namespace)
+    keys = {"sort_by": ("customerId",), "bloom_filter_columns": LOOKUP_COLUMNS} if layout else {}
+    by_region = {"partition_by": ("region",)} if layout else {}
+    paths = {
+        "customers": write_files(customers, "customers", **keys),
+        "complaints": write_files(complaints, "complaints", **keys, **by_region),
+        "rejects": write_files(rejects, "rejects"),
+    }
+    quality.enforce_checks(spark.read.parquet(paths["customers"]), spark.read.parquet(paths["complaints"]))
+    for name, path in paths.items():
+        point_table(spark, name, namespace, path, partitioned=layout and name == "complaints")
     return published_counts(spark, namespace)
 
 
@@ -237,23 +234,13 @@ def published_counts(spark: SparkSession, namespace: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _write_layout(model: identity.CustomerModel, namespace: str) -> None:
-    write_table(model.customers, "customers", namespace, sort_by=("customerId",), bloom_filter_columns=LOOKUP_COLUMNS)
-    write_table(
-        model.complaints, "complaints", namespace, partition_by=("region",), sort_by=("customerId",),
-        bloom_filter_columns=LOOKUP_COLUMNS,
-    )
-
-
 def write_lookup_layout(spark: SparkSession, model: identity.CustomerModel, namespace: str) -> DataFrame:
     """Store complaints partitioned by region and both tables sorted with Bloom filters on the keys.
 
     A region filter then reads one directory, and key lookups skip row groups whose statistics
     or Bloom filters cannot match. Rows are unchanged. Returns the stored complaints.
     """
-    quality.enforce_checks(model.customers, model.complaints)
-    ensure_namespace(spark, namespace)
-    _write_layout(model, namespace)
+    publish_model(spark, model, namespace, layout=True)
     # A partitioned table lists its partition column last; keep the published column order.
     return read_table(spark, "complaints", namespace).select(*COMPLAINT_COLUMNS)
 
@@ -262,20 +249,12 @@ def register_views(spark: SparkSession, namespace: str, limits: tuple[int, int]
     """Create or replace the five report views over the published tables; return their row counts.
 
     Each report is stored as a catalog view in ``namespace`` (for any SQL client of the metastore)
-    and registered as a session view under its bare name (for this application's SQL).
+    and registered as a session view under its bare name (for this application's SQL). Session views
+    select from the catalog views, so they follow the tables when a model is published again.
     """
     views_sql.create_catalog_views(spark, namespace, limits)
-    customers = read_table(spark, "customers", namespace)
-    complaints = read_table(spark, "complaints", namespace)
-    views = {
-        "vw_customer_overview": reports.customer_overview(customers, complaints),
-        "vw_complaint_summary": reports.complaint_summary(customers, complaints, limits),
-        "vw_regional_stats": reports.regional_stats(complaints),
-        "vw_complaint_status": reports.complaint_status(complaints),
-        "vw_monthly_trends": reports.monthly_trends(complaints),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    for name in VIEW_NAMES:
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM `{namespace}`.`{name}`")
     parts = [
         spark.table(name).select(F.lit(name).alias("viewName"), F.count(F.lit(1)).cast("bigint").alias("rows"))
         for name in VIEW_NAMES

@@ -1,18 +1,17 @@
 """Table sinks and readers over the session catalog.
 
-Tables are written with ``saveAsTable`` into the session's catalog and warehouse, so the same code
-writes to a local warehouse in tests and to a shared metastore on a cluster. JDBC targets take
-Spark's own JDBC options.
+Each write goes to a new folder under the session's warehouse. Only when all of its files are there
+does the catalog name move to them, so a failed write leaves the table as it was, and a query that
+still reads the files of before can finish. Old folders are left for the warehouse's own clean-up.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
-
 
 def qualified(name: str, namespace: str | None) -> str:
     return f"`{namespace}`.`{name}`" if namespace else f"`{name}`"
@@ -22,59 +21,66 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
-def write_table(
+def write_files(
     df: DataFrame,
     name: str,
-    namespace: str | None = None,
-    if_exists: str = "replace",
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     bloom_filter_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Save ``df`` as a catalog table and return the table as read back.
+) -> str:
+    """Write ``df`` as Parquet to a new folder of the warehouse and return the folder.
 
-    ``if_exists`` is ``replace``, ``append`` or ``fail``. ``partition_by`` lays out directories per
-    value (for filters), ``sort_by`` orders rows inside each file so Parquet min/max statistics
-    skip row groups, and ``bloom_filter_columns`` adds Parquet Bloom filters for point lookups.
+    ``partition_by`` lays out directories per value (for filters), ``sort_by`` orders rows inside
+    each file so Parquet min/max statistics skip row groups, and ``bloom_filter_columns`` adds
+    Parquet Bloom filters for point lookups.
     """
-    spark = df.sparkSession
-    if namespace:
-        ensure_namespace(spark, namespace)
+    warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{warehouse}/files/{name}-{uuid.uuid4().hex}"
     data = df.sortWithinPartitions(*partition_by, *sort_by) if (partition_by or sort_by) else df
-    writer = data.write.mode(WRITE_MODES[if_exists]).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = data.write.partitionBy(*partition_by) if partition_by else data.write
     for c in bloom_filter_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.parquet(path)
+    return path
+
+
+def point_table(spark: SparkSession, name: str, namespace: str | None, path: str, partitioned: bool = False) -> DataFrame:
+    """Make the catalog table ``name`` stand for the files in ``path``, and return it."""
+    if namespace:
+        ensure_namespace(spark, namespace)
     target = qualified(name, namespace)
-    writer.saveAsTable(target)
+    known = spark.catalog.tableExists(target)
+    if known and not partitioned and spark.table(target).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.catalog.createTable(target, path=path, source="parquet")
+        if partitioned:
+            spark.catalog.recoverPartitions(target)
+    spark.catalog.refreshTable(target)
     return spark.table(target)
 
 
+def write_table(df: DataFrame, name: str, namespace: str | None = None) -> DataFrame:
+    """Save ``df`` as a catalog table, replacing one of that name, and return the table as read back."""
+    return point_table(df.sparkSession, name, namespace, write_files(df, name))
+
+
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Full scan of a stored table (filters and projections are pushed into the scan)."""
     return spark.table(qualified(name, namespace))
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, if_exists: str = "replace", batch_size: int = 1000) -> None:
-    """Write to a JDBC table in batches of ``batch_size`` rows."""
-    df.write.mode(WRITE_MODES[if_exists]).option("batchsize", str(batch_size)).jdbc(url, table, properties=properties)
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Read a JDBC table, split into ranges of ``partition_column`` when one is given."""
-    if partition_column:
-        return spark.read.jdbc(
-            url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
-            numPartitions=num_partitions, properties=properties,
-        )
-    return spark.read.jdbc(url, table, properties=properties)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet into the shared work folder and read it back.
+
+    The folder is the one in ``spark.checkpoint.dir``, else the context's checkpoint folder, else a
+    folder of the warehouse. Spark then knows the size of the result and picks joins by it, and
+    later branches prune columns and push filters into the files.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/work"
+    target = f"{folder.rstrip('/')}/tidydesk-{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)

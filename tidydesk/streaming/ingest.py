@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tidydesk.operators import cleaning, sheets, turnaround
 from tidydesk.params import RunParams
 from tidydesk.schemas import CLEAN_COLUMNS, PROVENANCE, STAGING_SCHEMA, TICKET_ROWS_SCHEMA
-from tidydesk.sources.storage import write_table
+from tidydesk.sources.storage import cut_lineage, write_table
 
 log = logging.getLogger("tidydesk.streaming")
 
@@ -116,14 +116,15 @@ class SheetIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         kept = sheets.exclude_sheets(batch.select(*[f.name for f in TICKET_ROWS_SCHEMA.fields]), self.params.exclude_sheets)
-        layouts = sheets.collect_layouts(kept)
+        layouts = cut_lineage(sheets.header_layouts(kept))
         check = sheets.check_inputs(kept, layouts)
         self.store.write_check(check, batch_id)
         merged = sheets.merge_sheets(kept, layouts)
         cleaned = cleaning.dedupe_rows(cleaning.clean_columns(merged, self.region_names, self.params))
         stored = self.store.write_batch(cleaned.select(*PROVENANCE, *CLEAN_COLUMNS), batch_id)
         log.info("batch %s stored; input check so far: %s", batch_id, self.store.checks())
-        staging = self.staging()
+        # Turnaround is optional in a sheet, so only the final staging must have seen its columns.
+        staging = self.store.staging()
         if self.staging_table:
             write_table(staging, self.staging_table)
         for hook in self.hooks:

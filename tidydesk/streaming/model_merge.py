@@ -24,10 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidydesk.operators import cleaning, identity, quality, turnaround
+from tidydesk.operators import cleaning, identity, turnaround
 from tidydesk.params import RunParams
 from tidydesk.schemas import CLEAN_COLUMNS, COMPLAINT_COLUMNS, CUSTOMER_COLUMNS, PROVENANCE, PROVENANCE_ORDER
-from tidydesk.sources.storage import ensure_namespace, read_table, write_table
+from tidydesk.plans.refresh import publish_tables
+from tidydesk.sources.storage import read_table
 
 _SURVIVOR_COLUMNS = tuple(PROVENANCE_ORDER) + tuple(c for c in CUSTOMER_COLUMNS)
 
@@ -86,7 +87,7 @@ def merge_staged_batch(
         new_groups = _null_safe_key_join(groups, earlier.select(*CLEAN_COLUMNS), "left_anti")
     else:
         new_groups = groups
-    links = identity.phone_links(turnaround.repair_turnaround(groups), client_master)
+    links = identity.phone_links(client_master)
 
     resolved_new = identity.resolve_customer_ids(turnaround.repair_turnaround(new_groups), links, params)
     state.write("complaints", batch_id, identity.build_complaints(resolved_new, params.as_of))
@@ -115,14 +116,10 @@ def merge_staged_batch(
 def publish_merged(spark: SparkSession, state: ModelState, upto: int, params: RunParams) -> DataFrame:
     """Publish the merged state up to batch ``upto`` and rerun the key checks."""
     ns = params.namespace
-    ensure_namespace(spark, ns)
     survivors = state.read("survivors").filter(F.col("batch") == upto)
     customers = survivors.withColumn("name", F.coalesce(F.col("name"), F.lit("Unknown"))).select(*CUSTOMER_COLUMNS)
     complaints = state.read("complaints").filter(F.col("batch") <= upto).select(*COMPLAINT_COLUMNS)
     all_groups = cleaning.dedupe_rows(state.read("groups").filter(F.col("batch") <= upto).drop("batch"))
     rejects = turnaround.repair_turnaround(all_groups).filter(F.col("number").isNull()).select(*PROVENANCE, *CLEAN_COLUMNS)
-    quality.enforce_checks(customers, complaints)
-    write_table(customers, "customers", ns)
-    write_table(complaints, "complaints", ns)
-    write_table(rejects, "rejects", ns)
+    publish_tables(spark, customers, complaints, rejects, ns)
     return read_table(spark, "customers", ns)

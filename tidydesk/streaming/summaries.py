@@ -21,16 +21,12 @@ from tidydesk.functions.reporting import month_label, month_start
 from tidydesk.operators import identity, reports
 from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
-from tidydesk.sources.storage import qualified, read_table, write_table
+from tidydesk.sources.storage import cut_lineage, qualified, read_table, write_table
 from tidydesk.sources.tables import Inputs
 from tidydesk.streaming.ingest import ingest_sheets
 
 Report = Callable[[DataFrame], DataFrame]
 
-# Most keys one batch may touch before the hook recomputes the whole summary instead.
-MAX_TOUCHED_KEYS = 10_000
-
-
 @dataclass(frozen=True)
 class SummarySpec:
     """A report, the summary column holding its key, and the same key computed on staging rows."""
@@ -57,18 +53,15 @@ def summary_hook(client_master: DataFrame, params: RunParams, spec: SummarySpec,
     def hook(staging: DataFrame, batch_id: int, batch_rows: DataFrame) -> None:
         spark = staging.sparkSession
         key = spec.staging_key(params)
-        touched = [r[0] for r in batch_rows.select(key).distinct().limit(MAX_TOUCHED_KEYS + 1).collect()]
-        touched = [k for k in touched if k is not None]
         # The first batch of a stream rebuilds the table, so rows of an earlier stream never linger.
-        previous = batch_id > 0 and _table_exists(spark, table, namespace)
-        if previous and len(touched) <= MAX_TOUCHED_KEYS:
-            scope = staging.filter(key.isin(*touched)) if touched else staging.limit(0)
-            kept_rows = read_table(spark, table, namespace).filter(~F.col(spec.key_column).isin(*touched)).collect()
+        if batch_id > 0 and _table_exists(spark, table, namespace):
+            touched = cut_lineage(batch_rows.select(key.alias("_key")).distinct().where("_key is not null"))
+            scope = staging.withColumn("_key", key).join(touched, "_key", "left_semi").drop("_key")
+            stored = read_table(spark, table, namespace)
+            kept = stored.join(touched, stored[spec.key_column] == touched["_key"], "left_anti")
+            fresh = spec.report(identity.build_model(scope, client_master, params).complaints).unionByName(kept)
         else:
-            scope, kept_rows = staging, []
-        fresh = spec.report(identity.build_model(scope, client_master, params).complaints)
-        if kept_rows:
-            fresh = fresh.unionByName(spark.createDataFrame(kept_rows, fresh.schema))
+            fresh = spec.report(identity.build_model(staging, client_master, params).complaints)
         write_table(fresh, table, namespace)
 
     return hook
