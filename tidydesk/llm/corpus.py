@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidydesk.llm import context_mixing, decontamination, entities, quality, sharding, simhash, token_counts, wavelet
+from tidydesk.llm import context_mixing, decontamination, entities, quality, repeats, sharding, simhash, token_counts, wavelet
 from tidydesk.llm.bpe import word_bpe
 from tidydesk.llm.common import map_batches, read_table, shared_folder
 
@@ -85,6 +85,21 @@ def cached_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the 50-byte strings that an earlier one has: what is removed, and the rest's digest."""
+    removed = repeats.find_repeats(read_table(spark, folder, "documents"), repeats.LENGTH)
+
+    def digest(batch: dict[str, list]) -> dict[str, object]:
+        kept = [repeats.without(text, spans) for text, spans in zip(batch["text"], batch["spans"], strict=True)]
+        return {
+            "doc_id": pa.array(batch["doc_id"], pa.int64()), "n_bytes": [len((text or "").encode()) for text in batch["text"]],
+            "n_removed": [sum(s["stop"] - s["start"] for s in spans or ()) for spans in batch["spans"]],
+            "n_spans": [len(spans or ()) for spans in batch["spans"]], "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
+        }
+
+    return map_batches(removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", digest)
+
+
 def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word-level BPE ids and the text they decode to, as digests."""
     path = tokenizer_path("word_bpe_49k.json")
