@@ -28,7 +28,7 @@ ORDERS = 4
 SLOT_BITS = 21
 GATES = 12
 #: Words drawn from the corpus, as often as they occur, on which the few hundred mixing weights are fitted.
-FITTED_WORDS = 100_000
+FITTED_WORDS = 25_000
 #: Bytes of text whose words are indexed together.
 BLOCK_BYTES = 16_000_000
 CHUNK = 1 << 18
