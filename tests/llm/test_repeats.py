@@ -36,3 +36,23 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, together):
         data = (text or "").encode()
         gone = {at + k for at in range(len(data) - 49) if seen[data[at : at + 50]] < i for k in range(50)}
         assert repeats.without(text, found[i]["spans"]) == bytes(b for at, b in enumerate(data) if at not in gone), i
+
+
+def test_anchors_equal_a_plain_search():
+    rng = random.Random(3)
+    for size in (50, 51, 79, 80, 81, 400):
+        text = bytes(rng.choice(b"abc") for _ in range(size))
+        own = [hash_of(text[i : i + repeats.ANCHOR]) for i in range(size - repeats.ANCHOR + 1)]
+        width = repeats.LENGTH - repeats.ANCHOR + 1
+        expected = {i for start in range(size - repeats.LENGTH + 1) for i in range(start, start + width) if own[i] == min(own[start : start + width])}
+        places, hashes = repeats.anchors(text)
+        assert places.tolist() == sorted(expected)
+        assert [h % 2**64 for h in hashes.tolist()] == [own[i] for i in sorted(expected)]
+
+
+def hash_of(anchor: bytes) -> int:
+    total = 0
+    for byte in anchor:
+        total = (total * 0x100000001B3 + byte + 1) % 2**64
+    total = (total ^ total >> 29) * 0x9E3779B97F4A7C15 % 2**64
+    return total ^ total >> 32

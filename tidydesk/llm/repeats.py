@@ -13,7 +13,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,22 +95,42 @@ def suffix_array(text: list[int]) -> list[int]:
     return order
 
 
+def _hashes(text: bytes) -> np.ndarray:
+    """Hash of the ANCHOR bytes from each position on, put together from the hashes of shorter strings."""
+    single = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
+    total, covered, power, width, factor = None, 0, single, 1, 0x100000001B3
+    while True:
+        if ANCHOR & width:
+            n = len(text) - covered - width + 1
+            total = power if total is None else total[:n] * np.uint64(factor) + power[covered : covered + n]
+            covered += width
+        if covered == ANCHOR:
+            break
+        power = power[:-width] * np.uint64(factor) + power[width:]
+        width, factor = 2 * width, factor * factor % 2**64
+    total = (total ^ total >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    return total ^ total >> np.uint64(32)
+
+
+def _over_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` neighbours, from windows that double in width."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of every string of ``length`` bytes; equal smallest hashes all count."""
     if len(text) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    total, n = np.zeros(len(text) - ANCHOR + 1, np.uint64), len(text) - ANCHOR + 1
-    for i in range(ANCHOR):
-        total = total * np.uint64(0x100000001B3) + hashes[i : i + n]
-    total = (total ^ total >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    total ^= total >> np.uint64(32)
-    width = length - ANCHOR + 1
-    least = sliding_window_view(total, width).min(axis=1)
+    hashes, width = _hashes(text), length - ANCHOR + 1
     edge = np.zeros(width - 1, np.uint64)
-    most = sliding_window_view(np.concatenate([edge, least, edge]), width).max(axis=1)
-    at = np.flatnonzero(total == most)
-    return at, total[at].view(np.int64)
+    least = np.concatenate([edge, _over_windows(np.minimum, hashes, width), edge])
+    at = np.flatnonzero(hashes == _over_windows(np.maximum, least, width))
+    return at, hashes[at].view(np.int64)
 
 
 def earliest(pieces: list[bytes], firsts: list[int], length: int) -> list[list[int]]:
