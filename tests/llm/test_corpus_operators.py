@@ -173,6 +173,8 @@ def test_token_shards_round_trip(spark, documents, rows, tmp_path, monkeypatch):
     wavelet.write_token_shards(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), path, str(tmp_path / "shards"))
     library, start = Tokenizer.from_file(path), 0
     found = {r["doc_id"]: r for r in wavelet.read_token_shards(spark, str(tmp_path / "shards")).collect()}
+    sizes = wavelet.read_token_shards(spark, str(tmp_path / "shards"), F.octet_length("ids").alias("size")).collect()
+    assert {(r["doc_id"], r["start"], r["size"]) for r in sizes} == {(i, r["start"], len(r["ids"])) for i, r in found.items()}
     assert len(found) == len(rows)
     for i, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]

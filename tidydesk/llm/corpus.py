@@ -64,7 +64,7 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the corpus as token shards and reports, from the files, where each document lies and its ids' checksum."""
     path = f"{shared_folder(spark)}/token-shards-{uuid.uuid4().hex}"
     wavelet.write_token_shards(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
-    return wavelet.read_token_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return wavelet.read_token_shards(spark, path, F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

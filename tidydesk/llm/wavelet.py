@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidydesk.llm.tokens import encoder
@@ -163,9 +163,11 @@ def write_token_shards(documents: DataFrame, tokenizer: str, path: str, end_id:
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
+def read_token_shards(spark: SparkSession, path: str, value: Column | None = None) -> DataFrame:
     """The documents of written shards: doc_id, start, n_tokens and ids (little-endian 32-bit).
 
+    ``value``, a named column made from ids, is returned in their place. It is worked out where a
+    shard is read, so the ids themselves are not shuffled.
     start counts the ids before the document in the whole set. It is summed first over parts, then
     over the shards of each part, then over the documents of each shard.
     """
@@ -192,6 +194,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 })
 
     documents = shards.mapInArrow(unpack, "part int, shard int, doc_id bigint, offset bigint, n_tokens bigint, ids binary")
+    documents = documents.select("part", "shard", "doc_id", "offset", "n_tokens", F.col("ids") if value is None else value)
     return documents.join(starts, ["part", "shard"]).select(
-        "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids"
+        "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", documents.columns[-1]
     )
