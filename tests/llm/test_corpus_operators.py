@@ -101,12 +101,30 @@ def test_base_scores_and_held_out_gain(documents, rows):
             held(row["doc_id"]), len(words), sum(counts[w] > 0 for w in words), total)
     shuffled = random.Random(2)
     normal = sum(r["score"] for r in found if r["held_out"])
-    mixer = context_mixing.Mixer(context_mixing.no_counts())
     words = [w or b"" for w in counts]
-    context_mixing.count_bits(words, np.array(list(counts.values())), mixer.counts)
+    keys, times = context_mixing.Coded([w + b"  " for w in words for _ in range(counts[w or None])]).keys()
+    mixer, known = context_mixing.Mixer(), context_mixing.Counts(keys, times)
+    score = lambda some: mixer.score(context_mixing.Coded([w + b"  " for w in some]), known, own=0)
     scrambled = [bytes(shuffled.sample(list(w), len(w))) for w in words]
-    assert mixer.score(words).sum() > mixer.score(scrambled).sum() and normal < 0
-    assert (10.0 ** mixer.score(words)).sum() <= 1.0001
+    assert score(words).sum() > score(scrambled).sum() and normal < 0
+    assert (10.0 ** score(words)).sum() <= 1.0001
+
+
+def test_context_counts_equal_plain_counts():
+    texts = [b"ab ab ba  ", b"ab ba ab  "]
+    coded = context_mixing.Coded(texts)
+    contexts = [[]]
+    for text in texts:
+        for at in range(len(text)):
+            words = text[:at].split(b" ")
+            contexts[0].append((words[-1], text[at]))
+    known = context_mixing.Counts(*coded.keys())
+    met = [met for _, _, met in known.bits(coded, own=0)]
+    for order, plain in zip((3,), contexts, strict=True):
+        for at, (context, byte) in enumerate(plain):
+            for k in range(8):
+                same = [b for c, b in plain if c == context and b >> 8 - k == byte >> 8 - k]
+                assert met[k][order, at].tolist() == [sum(b >> 7 - k & 1 == x for b in same) for x in (0, 1)]
 
 
 def test_quality_measurements(documents, rows):
