@@ -110,17 +110,40 @@ def test_base_scores_and_held_out_gain(documents, rows):
     assert (10.0 ** score(words)).sum() <= 1.0001
 
 
+def test_held_out_texts_beat_word_counts_and_their_own_shuffled_words(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("aeinorst", k=rng.randint(2, 7))) for _ in range(200)]
+    follows = {w: rng.sample(vocabulary, 4) for w in vocabulary}
+    texts = []
+    for _ in range(400):
+        words = [rng.choice(vocabulary)]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]))
+        texts.append(words)
+    held = [i for i in range(400) if crc32(str(i).encode()) % 7 == 2]
+    # The same held-out words in another order, under ids that are held out too.
+    others = [i for i in range(400, 2000) if crc32(str(i).encode()) % 7 == 2][: len(held)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    rows += [(other, " ".join(rng.sample(texts[i], 60))) for other, i in zip(others, held, strict=True)]
+    found = {r["doc_id"]: r for r in context_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    score = sum(found[i]["score"] for i in held)
+    assert score > 0.7 * sum(found[i]["base_score"] for i in held)
+    assert score > 0.7 * sum(found[i]["score"] for i in others)
+
+
 def test_context_counts_equal_plain_counts():
     texts = [b"ab ab ba  ", b"ab ba ab  "]
     coded = context_mixing.Coded(texts)
-    contexts = [[]]
+    contexts = [[], [], []]
     for text in texts:
         for at in range(len(text)):
             words = text[:at].split(b" ")
-            contexts[0].append((words[-1], text[at]))
+            contexts[0].append((text[max(0, at - 2) : at], text[at]))
+            contexts[1].append((words[-1], text[at]))
+            contexts[2].append((tuple(words[-2:]), text[at]))
     known = context_mixing.Counts(*coded.keys())
     met = [met for _, _, met in known.bits(coded, own=0)]
-    for order, plain in zip((3,), contexts, strict=True):
+    for order, plain in zip((1, 3, 4), contexts, strict=True):
         for at, (context, byte) in enumerate(plain):
             for k in range(8):
                 same = [b for c, b in plain if c == context and b >> 8 - k == byte >> 8 - k]

@@ -1,7 +1,8 @@
 """Language-model scores by logistic context mixing.
 
 A text is its lower-cased words, each ended by a space, and one more space. It is coded in sequence, bit by
-bit. Several contexts (the last one, two and four bytes of the word, and all of it so far) each predict the next bit from how often it was 0 or 1 there in the corpus. A gate chosen by the
+bit. Several contexts (the last one, two and four bytes, the word so far, and that with the one or two words
+before it) each predict the next bit from how often it was 0 or 1 there in the corpus. A gate chosen by the
 longest known context picks the weights that combine these predictions, and a last table refines the result
 by how it turned out before.
 
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tidydesk.llm.common import lower_words, saved
 
-#: Lengths of the contexts that are plain bytes; the word so far follows them.
+#: Lengths of the contexts that are plain bytes; three contexts of whole words follow them.
 BYTES = (1, 2, 4)
-ORDERS = len(BYTES) + 1
+ORDERS = len(BYTES) + 3
 #: The longest known context, and whether it was met once, two or three times, or more often.
 GATES = 3 * ORDERS
 #: Times that the mixing weights are improved over the texts that they are fitted on.
@@ -59,6 +60,7 @@ class Coded:
         self.byte = np.frombuffer(joined, np.uint8).astype(np.uint64)
         self.text = np.repeat(np.arange(len(texts)), lengths)
         everywhere = np.arange(len(joined))
+        at = everywhere - (np.cumsum(lengths) - lengths)[self.text]
         # The bytes of the word so far, as a polynomial hash taken from running sums.
         is_end = self.byte == 32
         ends = np.flatnonzero(is_end)
@@ -70,10 +72,15 @@ class Coded:
         contexts, last = [], np.zeros(len(joined), np.uint64)
         for back in range(1, max(BYTES) + 1):
             before = np.append(np.zeros(back, np.uint64), self.byte)[: len(joined)] + np.uint64(1)
-            last = last << np.uint64(9) | np.where(in_word >= back, before, np.uint64(0))
+            last = last << np.uint64(9) | np.where(at >= back, before, np.uint64(0))
             if back in BYTES:
                 contexts.append(last)
-        contexts.append(so_far)
+        # The words before, none at the start of a text.
+        starts = at[first[: len(ends)]] == 0
+        one = np.where(starts, np.uint64(0), np.append(np.uint64(0), so_far[ends])[: len(ends)])
+        two = np.where(starts, np.uint64(0), np.append(np.uint64(0), one)[: len(ends)])
+        one, two = _hash(one + np.uint64(1)), _hash(_hash(two + np.uint64(2)) ^ one)
+        contexts += [so_far, so_far + one[word], so_far + two[word]]
         self.contexts = [_hash(_hash(c) + np.uint64(i)) >> np.uint64(8) for i, c in enumerate(contexts)]
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
