@@ -131,6 +131,14 @@ def test_held_out_texts_beat_word_counts_and_their_own_shuffled_words(spark):
     assert score > 0.7 * sum(found[i]["score"] for i in others)
 
 
+def test_mixer_is_fitted_on_every_text_that_is_learned_from(documents, rows, monkeypatch):
+    seen, refine = [], context_mixing.Mixer.refine
+    monkeypatch.setattr(context_mixing.Mixer, "refine", lambda self, sums: (seen.append(sums.sum()), refine(self, sums)))
+    context_mixing.score_documents(documents)
+    learned = [t for i, t in [*rows, rows[5], (None, "no id here")] if i is None or crc32(str(i).encode()) % 7 != 2]
+    assert seen == [8 * sum(len(context_mixing.spelled(t)) for t in learned)]
+
+
 def test_context_counts_equal_plain_counts():
     texts = [b"ab ab ba  ", b"ab ba ab  "]
     coded = context_mixing.Coded(texts)

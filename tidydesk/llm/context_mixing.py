@@ -29,7 +29,7 @@ BYTES = (1, 2, 4)
 ORDERS = len(BYTES) + 3
 #: The longest known context, and whether it was met once, two or three times, or more often.
 GATES = 3 * ORDERS
-#: Times that the mixing weights are improved over the texts that they are fitted on.
+#: Times that the mixing weights are improved over all texts that are learned from.
 ROUNDS = 3
 #: Bytes of text whose words are indexed together.
 BLOCK_BYTES = 16_000_000
@@ -129,7 +129,7 @@ def _usual() -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """``weights`` and ``refined`` are fitted on sums over some texts that are learned from."""
+    """``weights`` and ``refined`` are fitted on sums over all texts that are learned from."""
 
     weights: np.ndarray = field(default_factory=lambda: np.full((GATES, ORDERS), 0.3))
     refined: np.ndarray = field(default_factory=lambda: np.tile(_usual(), 256))
@@ -289,8 +289,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Coded, Coun
 
 
 def _fit(parts: DataFrame) -> Mixer:
-    """Fit the weights, then the refinement, on one part of the texts that are learned from."""
-    mixer, parts = Mixer(), parts.where("not held_out").orderBy("part").limit(1)
+    """Fit the weights, then the refinement, on all texts that are learned from; tasks return sums only."""
+    mixer = Mixer()
 
     def added_up(name: str, length: int) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
