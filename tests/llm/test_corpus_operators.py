@@ -187,6 +187,15 @@ def test_abusive_documents_fail(spark):
     assert {r["doc_id"] for r in quality.filter_documents(table, quality.FULL_POLICY).collect()} == {1, 3}
 
 
+def test_long_clean_texts_may_use_a_harsh_word(spark):
+    clean = " ".join(f"word{i}" for i in range(20_000))
+    # The last text is made up to be abusive throughout.
+    texts = [clean + " garbage collection", "A pig farm. " + clean, clean + " a stupid mistake", clean + " an idiot and a moron",
+             " ".join(f"word{i} " + ("idiot", "moron", "")[min(i % 200, 2)] for i in range(20_000))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in quality.filter_documents(table, quality.FULL_POLICY).collect()} == {0, 1, 2, 3}
+
+
 def test_patterns_equal_plain_regular_expressions():
     def plain(text):
         found = []

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from tidydesk.llm.common import WORD_BREAK
 
-#: Insults that mark abusive documents, matched as whole words in any case.
+#: Insults, matched as whole words in any case. Words with a common harmless use, such as garbage or pig, are not among them.
 ABUSIVE_WORDS = (
-    "bastard", "clown", "creep", "cretin", "degenerate", "despicable", "disgusting", "dumb", "filth", "freak",
-    "garbage", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "pig", "scum", "stupid", "trash",
-    "ugly", "vermin", "worthless",
+    "bastard", "cretin", "despicable", "disgusting", "filth", "idiot", "imbecile", "loser", "moron", "pathetic", "scum",
+    "stupid", "worthless",
 )
 
 
@@ -39,7 +38,8 @@ RULES = (
     Rule(3, "repeated_lines", "100 * n_dup_lines > 40 * n_lines"),
     Rule(4, "word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
     Rule(5, "shouting", "100 * n_capitals > 40 * word_chars"),
-    Rule(6, "abusive", "n_abusive >= 1"),
+    # One insult in 100 words, or different ones that make up one in 1,000: a long text may quote a few.
+    Rule(6, "abusive", "n_abusive > 0 and (100 * n_abusive >= n_words or n_insults > 1 and 1000 * n_abusive >= n_words)"),
 )
 
 
@@ -55,7 +55,7 @@ class Policy:
 
 
 BASE_POLICY = Policy("base-1", ("short", "repeated_words"))
-FULL_POLICY = Policy("full-1", tuple(rule.name for rule in RULES))
+FULL_POLICY = Policy("full-2", tuple(rule.name for rule in RULES))
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -99,7 +99,7 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
         "words", F.array_remove(F.split("text", f"{WORD_BREAK}+"), "")
     )
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, space, "")) > 0)
-    abusive = F.regexp_count(F.lower("text"), F.lit(rf"\b({'|'.join(ABUSIVE_WORDS)})\b"))
+    insults = F.regexp_extract_all(F.lower("text"), F.lit(rf"\b({'|'.join(ABUSIVE_WORDS)})\b"))
     whole = F.length("text")
     measured = words.select(
         "doc_id", *carried,
@@ -109,13 +109,14 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
         lines.alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         F.length(F.regexp_replace("text", r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
-        abusive.cast("long").alias("n_abusive"),
+        insults.alias("insults"),
     )
     return measured.select(
         "doc_id", *carried, "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
-        F.size("lines").cast("long").alias("n_lines"), "n_capitals", "n_abusive",
+        F.size("lines").cast("long").alias("n_lines"), "n_capitals",
+        F.size("insults").cast("long").alias("n_abusive"), F.size(F.array_distinct("insults")).cast("long").alias("n_insults"),
     )
 
 
