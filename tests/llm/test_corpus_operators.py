@@ -270,6 +270,15 @@ def test_benchmark_items_are_found_with_edits(spark, documents):
     assert decontamination.find_benchmark_items(documents, benchmark).count() == 0
 
 
+def test_short_items_and_unspaced_scripts_are_found():
+    items = [(1, "What is red?"), (2, "what is"), (3, "what is"), (4, "今天天气很好我们去公园散步吧"), (5, "ที่นี่"), (6, "..."), (7, "is red now")]
+    texts = ["So what is\nred, what is it", None, "他说今天天气很好我们去公园走步吧。", "อยู่ที่นี่", "what", "is red", ""]
+    index = decontamination.ItemIndex(items, decontamination.Search())
+    assert index.find(texts) == [(0, 1, 1, 4, 0), (0, 2, 1, 3, 0), (0, 3, 1, 3, 0), (2, 4, 2, 16, 1), (3, 5, 4, 10, 0)]
+    assert decontamination.ItemIndex(items[:3], decontamination.Search()).find(["what is red"]) == [(0, 1, 0, 3, 0), (0, 2, 0, 2, 0), (0, 3, 0, 2, 0)]
+    assert decontamination.ItemIndex(items, decontamination.Search()).find([]) == []
+
+
 def test_edit_distance_to_best_part():
     def plain(item, text):
         row = [0] * (len(text) + 1)

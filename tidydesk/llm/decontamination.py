@@ -5,6 +5,8 @@ to a longer string, at each step staying on a word or moving on as a hash of ste
 (the CGK embedding). Few edits between two windows become few differing places in those strings, so
 hashes of a few sampled places collide for some of the repeated walks. Each collision is then
 verified by the exact word edit distance.
+
+Items of a few words are found as exact word sequences only. Even a single word is one, found wherever it stands.
 """
 
 from __future__ import annotations
@@ -21,12 +23,17 @@ from pyspark.sql import functions as F
 
 #: Benchmark items searched for at once, which bounds the index that every executor receives.
 BLOCK_ITEMS = 20_000
-WORD = re.compile(r"\w+")
+#: Characters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (
+    "\u0e01-\u0e4e\u0e81-\u0ece\u0f40-\u0fbc\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff"
+    "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9d\U00020000-\U0003ffff"
+)
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 
 
 @dataclass(frozen=True)
 class Search:
-    """Settings: items under ``min_words`` words are too short to tell from chance and are not searched for."""
+    """Settings: items under ``min_words`` words are searched for without edits."""
 
     similarity: float = 0.8
     min_words: int = 8
@@ -40,7 +47,7 @@ class Search:
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters, digits and underscores, in lower case."""
+    """Runs of letters, digits and underscores, in lower case; single characters in scripts without spaces."""
     return WORD.findall((text or "").lower())
 
 
@@ -89,11 +96,14 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str | None]], search: Search):
         self.search = search
         self.codes: dict[str, int] = {}
-        kept = [(i, words) for i, text in items if len(words := words_of(text)) >= search.min_words]
-        self.ids = [i for i, _ in kept]
+        every = [(i, words_of(text)) for i, text in items]
+        kept = [(i, words) for i, words in every if len(words) >= search.min_words]
+        short = [(i, words) for i, words in every if 0 < len(words) < search.min_words]
+        self.ids = [i for i, _ in kept + short]
         self.words = [[self.codes.setdefault(w, len(self.codes) + 1) for w in words] for _, words in kept]
         self.bags = [set(words) for words in self.words]
-        holders = np.bincount([w for words in self.words for w in set(words)], minlength=len(self.codes) + 1)
+        self.exact = self._tree([[self.codes.setdefault(w, len(self.codes) + 1) for w in words] for _, words in short])
+        holders = np.bincount(np.array([w for words in self.words for w in set(words)], np.int64), minlength=len(self.codes) + 1)
         self.rare = (holders > 0) & (holders <= max(2, len(self.words) // 50))
         by_class: dict[tuple[int, int], list[int]] = {}
         for n, words in enumerate(self.words):
@@ -101,6 +111,36 @@ class ItemIndex:
             by_class.setdefault((size, min(3, self._sure(words, len(words) * 5 // 6))), []).append(n)
         self.classes = [self._size_class(members) for _, members in sorted(by_class.items())]
 
+    def _tree(self, short: list[list[int]]) -> list[tuple[np.ndarray, dict[int, list[int]]]]:
+        """For each number of words, the sorted keys (place of the words before, last word) and the items that end at each place."""
+        levels, at = [], dict.fromkeys(range(len(short)), 0)
+        while at:
+            depth = len(levels)
+            step = {n: place * (len(self.codes) + 1) + short[n][depth] for n, place in at.items()}
+            keys = np.unique(np.fromiter(step.values(), np.int64, len(step)))
+            at = {n: int(np.searchsorted(keys, key)) for n, key in step.items()}
+            ended: dict[int, list[int]] = {}
+            for n in [n for n in at if len(short[n]) == depth + 1]:
+                ended.setdefault(at.pop(n), []).append(len(self.words) + n)
+            levels.append((keys, ended))
+        return levels
+
+    def _exact_places(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text number, item number, start, number of words) of each short item's first place in each text."""
+        starts = np.arange(int(ends[-1]) if len(ends) else 0)
+        at = np.zeros(len(starts), np.int64)
+        for depth, (keys, ended) in enumerate(self.exact):
+            key = at * (len(self.codes) + 1) + words[starts + depth]
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            same = keys[at] == key
+            starts, at = starts[same], at[same]
+            hit = np.flatnonzero(np.isin(at, list(ended)))
+            texts = np.searchsorted(ends, starts[hit], "right")
+            _, first = np.unique(texts * len(keys) + at[hit], return_index=True)
+            for i in first.tolist():
+                for n in ended[int(at[hit[i]])]:
+                    yield int(texts[i]), n, int(starts[hit[i]]), depth + 1
+
     def _sure(self, words: list[int], window: int) -> int:
         """Rare words that remain among the first ``window`` ones after every allowed edit took one."""
         return max(0, int(self.rare[words[:window]].sum()) - self.search.allowed(len(words)))
@@ -146,7 +186,10 @@ class ItemIndex:
         codes = np.fromiter(chain.from_iterable(parts), np.int64, int(ends[-1]) if parts else 0)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         longest = max((c.window for c in self.classes), default=0)
-        padded = np.append(codes, np.zeros(longest, np.int64))
+        padded = np.append(codes, np.zeros(max(longest, len(self.exact)), np.int64))
+        for text, n, start, length in self._exact_places(padded, ends):
+            first = start - (int(ends[text]) - len(parts[text]))
+            best[text, n] = first, first + length, 0
         rare = np.append(0, np.cumsum(self.rare[padded], dtype=np.int32))
         for c in self.classes:
             other = np.append(0, np.cumsum(~c.known[padded], dtype=np.int32))
