@@ -15,6 +15,8 @@ from unicodedata import normalize
 import numpy as np
 import regex
 
+from tidydesk.llm.common import text_slices
+
 #: White space as tokenizers define it: Python's, without the four separator control characters.
 _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -125,7 +127,9 @@ class WordBpe:
 
         White space is dropped, so the distinct pieces between it are encoded once and remembered.
         """
-        texts = [text or "" for text in texts]
+        return [found for part in text_slices(texts) for found in self._encode_part([text or "" for text in part])]
+
+    def _encode_part(self, texts: list[str]) -> list[tuple[bytes, str]]:
         cut = [_SPACE.split(text) if _SEPARATORS.search(text) else text.split() for text in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()

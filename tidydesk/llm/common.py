@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_BREAK = r"[\x20\x09-\x0D]"
+#: Characters of text that are worked on at a time.
+SLICE = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,6 +46,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Cuts a list of texts into lists of about ``SLICE`` characters, so that work on one of them needs little memory."""
+    start = size = 0
+    for stop, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= SLICE:
+            yield texts[start:stop]
+            start, size = stop, 0
+    yield texts[start:]
+
+
 def map_batches(df: DataFrame, schema: str, function: Callable[[dict[str, list]], dict[str, object]]) -> DataFrame:
     """Apply ``function`` to each Arrow batch as lists by column name; it returns the new columns."""
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidydesk.llm import context_mixing, decontamination, entities, quality, repeats, sharding, simhash, token_counts, wavelet
+from tidydesk.llm import context_mixing, decontamination, divergence, entities, exact_copies, quality, repeats, sharding, simhash, token_counts, wavelet
 from tidydesk.llm.bpe import word_bpe
 from tidydesk.llm.common import map_batches, read_table, shared_folder
 
@@ -115,3 +115,13 @@ def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the one that stays of its group of equal texts, and the digest of its normalised text."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"), F.sha2("content", 256).alias("text_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources and of its whole language."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))

@@ -9,6 +9,8 @@ from pathlib import Path
 
 import numpy as np
 
+from tidydesk.llm.common import text_slices
+
 _ODD_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: Pieces kept in a worker's memory, about 200 bytes each.
@@ -50,7 +52,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text counts as empty."""
-        texts = [text or "" for text in texts]
+        return [ids for part in text_slices(texts) for ids in self._encode_part([text or "" for text in part])]
+
+    def _encode_part(self, texts: list[str]) -> list[bytes]:
         if self.whole:
             return self._encode(texts)
         cut = [_BEFORE_WORD.split(text) if _ODD_SPACE.search(text) else text.split(" ") for text in texts]
