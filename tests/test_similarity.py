@@ -90,3 +90,13 @@ def test_token_set_ratio_columns(spark):
     df = spark.createDataFrame([("Seller Region", "Sella Region")], "x string, y string")
     (score,) = df.select(token_set_ratio(token_set(F.col("x")), token_set(F.col("y")))).first()
     assert score == brute_score("Seller Region", "Sella Region")
+
+
+def test_any_number_of_names(spark):
+    from tidydesk.operators.regions import correct_regions
+
+    # Names made up for this test, more than an expression of their own each could hold.
+    names = [(i, f"Quarter{i:04d} District{i % 7}") for i in range(5000)]
+    texts = spark.createDataFrame([("quarter4321  district2",), ("Quarter0007 Distrct0",), ("Elsewhere",), (None,)], "region string")
+    got = {r.rawRegion: r.region for r in correct_regions(texts, names).collect()}
+    assert got == {"quarter4321  district2": names[4321][1], "Quarter0007 Distrct0": names[7][1], "Elsewhere": "Unknown", None: "Unknown"}

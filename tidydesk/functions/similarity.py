@@ -15,6 +15,7 @@ variable; an expression captured inside a lambda would be evaluated again on eve
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -158,15 +159,13 @@ def token_set_ratio(x_tokens: Column, y_tokens: Column) -> Column:
 def best_match(text: Column, choices: Sequence[tuple[int, str]]) -> Column:
     """Struct(score, negPos, name) of the best-scoring choice; ties go to the smallest position.
 
-    ``choices`` are (position, name) pairs, embedded as a literal array; the text's tokens are
-    computed once and every choice is scored inside one ``transform``.
+    ``choices`` are (position, name) pairs. They are one array value, so the expression is equally
+    small for any number of them; every choice is scored inside one ``transform``.
     """
     if not choices:
         return F.struct(F.lit(-1.0).alias("score"), F.lit(None).cast("int").alias("negPos"), F.lit(None).cast("string").alias("name"))
-    literal = F.array(*[
-        F.struct(F.lit(-pos).alias("negPos"), F.lit(name).alias("name"), token_set(F.lit(name)).alias("tokens"))
-        for pos, name in sorted(choices)
-    ])
+    values = [{"negPos": -pos, "name": name, "tokens": list(dict.fromkeys(name.split()))} for pos, name in sorted(choices)]
+    literal = F.from_json(F.lit(json.dumps(values)), "array<struct<negPos: int, name: string, tokens: array<string>>>")
 
     def per_text(xt):
         scored = F.transform(

@@ -9,22 +9,18 @@ small and otherwise uses a shuffle join whose hot keys it splits.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.similarity import best_match
 from tidydesk.functions.text import UNKNOWN, strip_text, title_case
 
-# The valid list is a business parameter (16 names); it is embedded in the scoring expression,
-# so it must stay small. A longer list is a configuration error, reported before any job runs.
-MAX_REGION_NAMES = 4096
-
 
 def region_list(region_names: DataFrame) -> list[tuple[int, str]]:
-    """The valid names as (pos, name) in list order, read once on the driver with a size check."""
-    rows = region_names.select("pos", "name").orderBy("pos").limit(MAX_REGION_NAMES + 1).collect()
-    if len(rows) > MAX_REGION_NAMES:
-        raise ValueError(f"the valid region list has more than {MAX_REGION_NAMES} names")
+    """The valid names as (pos, name) in list order. The list is a business parameter and does not grow with the tickets."""
+    rows = region_names.select("pos", "name").orderBy("pos").collect()
     return [(int(r["pos"]), r["name"]) for r in rows if r["name"] is not None]
 
 
@@ -56,11 +52,16 @@ def _best_of_candidate_column(names: list[tuple[int, str]]) -> Column:
     return _BEST_OF_CANDIDATE[key]
 
 
+def _is_valid(text: Column, names: list[tuple[int, str]]) -> Column:
+    """Whether the text is one of the valid names, which are one array value."""
+    valid = F.from_json(F.lit(json.dumps([name for _, name in names])), "array<string>")
+    return F.coalesce(F.array_contains(valid, text), F.lit(False))
+
+
 def _corrected(candidate: Column, best: Column, names, threshold: float, prefer_exact: bool) -> Column:
     chosen = F.when(best["score"] >= F.lit(threshold), best["name"]).otherwise(F.lit(UNKNOWN))
     if prefer_exact:
-        valid = [n for _, n in names]
-        chosen = F.when(candidate.isin(*valid), candidate).otherwise(chosen)
+        chosen = F.when(_is_valid(candidate, names), candidate).otherwise(chosen)
     return F.when(candidate.isNull(), F.lit(UNKNOWN)).otherwise(chosen)
 
 
@@ -104,13 +105,12 @@ def region_correction_audit(
     per_raw = merged.groupBy(F.col("region").alias("rawRegion")).agg(F.count(F.lit(1)).alias("_n"))
     mapped = region_map(per_raw, names, threshold, prefer_exact)
     counts = per_raw.join(mapped, "rawRegion").filter(F.col("regionText").isNotNull())
-    valid = [n for _, n in names]
     per_text = counts.groupBy("regionText").agg(
         F.first("region").alias("region"),
         F.first("bestScore").alias("bestScore"),
         F.sum("_n").alias("tickets"),
     )
-    exact = F.col("regionText").isin(*valid) if valid else F.lit(False)
+    exact = _is_valid(F.col("regionText"), names)
     return per_text.select(
         "regionText",
         "region",

@@ -19,7 +19,7 @@ from tidydesk.operators.regions import correct_regions, region_correction_audit
 from tidydesk.params import RunParams
 from tidydesk.plans import refresh
 from tidydesk.schemas import CUSTOMER_SPLIT_COLUMNS, PROVENANCE, PROVENANCE_ORDER
-from tidydesk.sources.storage import read_table, write_table
+from tidydesk.sources.storage import read_table, write_tables
 from tidydesk.sources.tables import read_inputs
 
 log = logging.getLogger("tidydesk")
@@ -297,8 +297,8 @@ def apply_constraints(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     customers, complaints = quality.apply_constraints(*_checked(run), run.params)
     ns = run.params.namespace
-    write_table(complaints, "complaints", ns)
-    return write_table(customers, "customers", ns)
+    write_tables({"customers": customers, "complaints": complaints}, ns)
+    return read_table(spark, "customers", ns)
 
 
 def publish_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tidydesk.operators import cleaning, identity, quality, reports, sheets, tur
 from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
 from tidydesk.plans import views as views_sql
-from tidydesk.sources.storage import cut_lineage, point_table, read_table, write_files, write_table
+from tidydesk.sources.storage import cut_lineage, move_names, read_table, write_files, write_table
 from tidydesk.schemas import COMPLAINT_COLUMNS
 from tidydesk.sources.tables import Inputs
 
@@ -209,8 +209,8 @@ def publish_tables(
     """Replace customers, complaints and rejects in ``namespace`` only after every check passes.
 
     The three tables are written to new folders and checked there. Only then do their names move to
-    the new files, so a failure before that changes nothing in the namespace. Other tables of the
-    namespace are left alone. With ``layout`` the tables are stored for lookups (see
+    the new files, all three or none, so a failure changes nothing in the namespace. Other tables of
+    the namespace are left alone. With ``layout`` the tables are stored for lookups (see
     ``write_lookup_layout``).
     """
     keys = {"sort_by": ("customerId",), "bloom_filter_columns": LOOKUP_COLUMNS} if layout else {}
@@ -221,8 +221,7 @@ def publish_tables(
         "rejects": write_files(rejects, "rejects"),
     }
     quality.enforce_checks(spark.read.parquet(paths["customers"]), spark.read.parquet(paths["complaints"]))
-    for name, path in paths.items():
-        point_table(spark, name, namespace, path, partitioned=layout and name == "complaints")
+    move_names(spark, paths, namespace)
     return published_counts(spark, namespace)
 
 
