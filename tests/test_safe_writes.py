@@ -1,4 +1,4 @@
-"""Publishing and ingest when something goes wrong: leftover folders, failed writes, missing columns, early sheets."""
+"""Publishing when something goes wrong: leftover folders, failed writes, names that cannot move, crashes."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidydesk.operators import quality, sheets
-from tidydesk.params import RunParams
+from tidydesk.operators import quality
 from tidydesk.plans import refresh
-from tidydesk.schemas import CUSTOMER_COLUMNS, TICKET_ROWS_SCHEMA
+from tidydesk.schemas import CUSTOMER_COLUMNS
 from tidydesk.sources import storage
 from tidydesk.sources.storage import read_table, write_table
-from tidydesk.streaming.ingest import DELIVERY_SCHEMA, ingest_sheets
 
 MODEL_TABLES = ("customers", "complaints", "rejects")
 
@@ -120,23 +118,3 @@ def test_equal_rows_without_id_get_ids_of_their_own(spark):
     table = spark.createDataFrame([tuple(row.values())] * 3, ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS))
     ids = [r["customerId"] for r in quality.constrain_customers(table).collect()]
     assert len(set(ids)) == 3 and None not in ids
-
-
-def _sheet(name: str, *headers: str) -> list[tuple]:
-    return [("made-up.xlsx", name, 0, 2, [(h, "0244000001" if h == "NUMBER" else "2025-01-02") for h in headers])]
-
-
-def test_first_delivery_without_turnaround_does_not_stop_ingest(spark, tmp_path):
-    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    params = RunParams(staging_table="early_sheets")
-
-    def deliver(name: str, *headers: str) -> None:
-        rows = spark.createDataFrame(_sheet(name, *headers), TICKET_ROWS_SCHEMA).withColumn("received_at", F.lit(dt.datetime(2025, 2, 1)))
-        rows.select([f.name for f in DELIVERY_SCHEMA]).coalesce(1).write.mode("append").parquet(landing)
-
-    deliver("Jan", "NUMBER", "LOG DATE", "RESOLUTION DATE")
-    with pytest.raises(sheets.InputCheckError):
-        ingest_sheets(spark, landing, work, [(0, "Marlow Region")], params)
-    deliver("Feb", "NUMBER", "LOG DATE", "RESOLUTION DATE", "TAT")
-    assert ingest_sheets(spark, landing, work, [(0, "Marlow Region")], params).count() == 1
-    assert read_table(spark, "early_sheets").count() == 1

@@ -28,6 +28,7 @@ log = logging.getLogger("tidydesk.storage")
 _written: set[str] = set()
 _replaced: dict[tuple[str, str], list[str]] = {}
 KEPT_FOLDERS = 2
+VIEW = "VIEW "
 
 
 class TableInUse(RuntimeError):
@@ -69,13 +70,14 @@ def write_files(
     return path
 
 
-def table_folder(spark: SparkSession, name: str, namespace: str | None) -> str | None:
-    """The folder that a table stands for; None without such a table."""
+def table_place(spark: SparkSession, name: str, namespace: str | None) -> str | None:
+    """What a name stands for: a table's folder, or ``VIEW`` and a view's text; None without either."""
     target = qualified(name, namespace)
-    if not spark.catalog.tableExists(target):
+    kind = _kind(spark, target)
+    if not kind:
         return None
     facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()}
-    return facts.get("Location")
+    return f"{VIEW}{facts['View Text']}" if kind == "VIEW" else facts["Location"]
 
 
 def _kind(spark: SparkSession, target: str) -> str | None:
@@ -125,7 +127,7 @@ def finish_switches(spark: SparkSession, namespace: str | None) -> int:
             record = json.loads(files.read_text(spark, path))
         except ValueError:
             record = {"old": {}, "new": {}}
-        complete = all(files.matching(spark, place) for place in record["new"].values())
+        complete = all(place.startswith(VIEW) or files.matching(spark, place) for place in record["new"].values())
         _point_all(spark, record["new" if complete else "old"], namespace)
         files.write_text(spark, path.removesuffix(".json") + ".done", "")
         log.warning("finished the switch of %s that an earlier run left", sorted(record["new"]))
@@ -133,23 +135,26 @@ def finish_switches(spark: SparkSession, namespace: str | None) -> int:
 
 
 def _point_all(spark: SparkSession, places: dict[str, str | None], namespace: str | None) -> None:
-    """Point each name to its folder; one without a folder is dropped."""
+    """Point each name to its folder or make its view; a name without a place is dropped."""
     for name, path in places.items():
-        if path:
+        if path and path.startswith(VIEW):
+            _drop_name(spark, target := qualified(name, namespace))
+            spark.sql(f"CREATE VIEW {target} AS {path.removeprefix(VIEW)}")
+        elif path:
             point_table(spark, name, namespace, path)
         else:
             _drop_name(spark, qualified(name, namespace))
 
 
 def move_names(spark: SparkSession, places: dict[str, str], namespace: str | None = None) -> None:
-    """Make each name of ``places`` stand for its new folder: all of them or, on a failure, none."""
+    """Make each name of ``places`` stand for its new folder, or ``VIEW`` and a query: all of them or, on a failure, none."""
     if namespace:
         ensure_namespace(spark, namespace)
     finish_switches(spark, namespace)
     for name in places:
         if _kind(spark, target := qualified(name, namespace)) == "MANAGED":
             raise TableInUse(f"{target} holds its own files; drop or rename it first")
-    old = {name: table_folder(spark, name, namespace) for name in places}
+    old = {name: table_place(spark, name, namespace) for name in places}
     record = f"{_switches(spark, namespace)}/{uuid.uuid4().hex}.json"
     files.write_text(spark, record, json.dumps({"old": old, "new": places}))
     try:

@@ -1,174 +1,120 @@
 """Incremental ingest: sheets are cleaned as they are delivered and merged into staging.
 
-Deliveries arrive as Parquet files of decoded sheet rows (the ``ticket_rows`` columns plus the
-sheet's ``received_at``) in a landing folder. A Structured Streaming query reads the folder and a
-``foreachBatch`` sink handles each micro-batch:
-
-1. apply the exclusion list and run the input check on the batch (results are recorded);
-2. merge and clean the batch's rows exactly as the batch job does (every rule is row-local, and
-   region correction is a per-text function);
-3. write the cleaned rows into a store folder under ``batch=<id>``, replacing that folder.
-
-Progress lives in the query's checkpoint; a batch that is replayed after a stop writes the same
-files into the same folder, so nothing is lost or counted twice. Staging is the store with equal
-rows removed (earliest provenance kept) and turnaround repaired, so a repeated delivery adds
-nothing and an earlier copy that arrives late becomes the keeper. After each batch the staging
-table is rewritten from the store, and each registered summary recomputes only the keys (months
-or regions) that the batch's rows touch.
+The table of delivered sheets is the stream. Each micro-batch of it brings the ticket rows of its
+sheets, which are joined, merged and cleaned on the cluster exactly as the batch job does: every
+rule is local to a row, and region correction is a function of the text. A ticket's key is a digest
+of its clean columns, so
+
+- a repeated delivery adds nothing,
+- an equal ticket with an earlier provenance, however late it comes, becomes the keeper,
+- no batch writes earlier tickets again, and it reads back only those of its own months, because
+  equal tickets have equal log dates.
+
+The stream's progress and all state lie in a work folder. A run that finds them goes on where the
+last one stopped.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidydesk.operators import cleaning, sheets, turnaround
+from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
-from tidydesk.schemas import CLEAN_COLUMNS, PROVENANCE, STAGING_SCHEMA, TICKET_ROWS_SCHEMA
-from tidydesk.sources.storage import cut_lineage, write_table
+from tidydesk.schemas import CLEAN_COLUMNS, PROVENANCE, STAGING_SCHEMA, WORKBOOK_SHEETS_SCHEMA
+from tidydesk.sources.storage import cut_lineage
+from tidydesk.sources.tables import read_inputs
+from tidydesk.streaming.parts import KEEPER_FIELDS, KeptRows, Parts
 
 log = logging.getLogger("tidydesk.streaming")
 
-DELIVERY_SCHEMA = T.StructType(list(TICKET_ROWS_SCHEMA.fields) + [T.StructField("received_at", T.TimestampType())])
 CHECK_FLAGS = ("hasLogDate", "hasResolutionDate", "hasTurnaroundTime")
-
+CHECK_SCHEMA = T.StructType([T.StructField("loadedRows", T.LongType())] + [T.StructField(f, T.BooleanType()) for f in CHECK_FLAGS])
+TICKET_SCHEMA = T.StructType([*STAGING_SCHEMA.fields, *KEEPER_FIELDS, T.StructField("_month", T.IntegerType())])
 
 # The file source ignores files much older than the newest one it has seen (7 days by default);
 # a sheet delivered late must still be read, so the age limit is set beyond any real delay.
 MAX_FILE_AGE = "36500d"
 
+# Gets the tickets that a batch adds to staging, and the batch's number.
+BatchStep = Callable[[DataFrame, int], None]
+
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of delivered sheet rows, oldest files first, none skipped for age."""
+def read_deliveries(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """The stream of delivered sheets, oldest files first, none skipped for age."""
     return (
-        spark.readStream.schema(DELIVERY_SCHEMA)
+        spark.readStream.schema(WORKBOOK_SHEETS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(landing)
+        .parquet(f"{folder}/workbook_sheets*.parquet")
     )
 
 
-@dataclass
-class CleanStore:
-    """Folder of cleaned (not yet deduplicated) rows, one sub-folder per micro-batch."""
-
-    spark: SparkSession
-    path: str
-
-    def write_batch(self, cleaned: DataFrame, batch_id: int) -> DataFrame:
-        target = f"{self.path.rstrip('/')}/rows/batch={batch_id}"
-        cleaned.write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(cleaned.schema).parquet(target)
-
-    def write_check(self, check: DataFrame, batch_id: int) -> None:
-        check.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/checks/batch={batch_id}")
-
-    def _exists(self, sub: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/{sub}")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def rows(self) -> DataFrame:
-        if not self._exists("rows"):
-            return self.spark.createDataFrame([], STAGING_SCHEMA)
-        schema = T.StructType(list(STAGING_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self.path.rstrip('/')}/rows")
-
-    def checks(self) -> dict:
-        """Input-check flags over every recorded batch with rows."""
-        if not self._exists("checks"):
-            return {"loadedRows": 0, **{f: False for f in CHECK_FLAGS}}
-        df = self.spark.read.parquet(f"{self.path.rstrip('/')}/checks")
-        row = df.agg(
-            F.coalesce(F.sum("loadedRows"), F.lit(0)).alias("loadedRows"),
-            *[F.coalesce(F.max(F.when(F.col("loadedRows") > 0, F.col(f))), F.lit(False)).alias(f) for f in CHECK_FLAGS],
-        ).first()
-        return row.asDict()
-
-    def clean(self) -> DataFrame:
-        """Stored rows with equal rows removed (earliest provenance kept)."""
-        return cleaning.dedupe_rows(self.rows().drop("batch"))
+def keyed_tickets(cleaned: DataFrame) -> DataFrame:
+    """Repaired tickets with the digest of their clean columns and the number of their month (0 without a log date)."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256))
+    repaired = turnaround.repair_turnaround(cleaned.withColumn("_key", digest))
+    return repaired.withColumn("_month", F.coalesce(12 * F.year("logDate") + F.month("logDate"), F.lit(0)))
 
-    def staging(self) -> DataFrame:
-        return turnaround.repair_turnaround(self.clean())
 
+class SheetIngest:
+    """A stream of deliveries from the tables in ``folder`` with its state in ``work_dir``.
 
-# A hook gets current staging, the batch id and the batch's own repaired rows.
-BatchHook = Callable[[DataFrame, int, DataFrame], None]
+    ``steps`` get the tickets that each batch adds. They run again when a stop cut them off, so
+    they write parts.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, work_dir: str, params: RunParams = RunParams(), steps: Sequence[BatchStep] = ()):
+        self.spark, self.folder, self.work_dir, self.params, self.steps = spark, folder.rstrip("/"), work_dir.rstrip("/"), params, steps
+        self.tickets = KeptRows(Parts(spark, f"{self.work_dir}/tickets", TICKET_SCHEMA))
+        self.checks = Parts(spark, f"{self.work_dir}/checks", CHECK_SCHEMA)
+
+    def process(self, deliveries: DataFrame, batch: int) -> None:
+        """Merge the tickets of a micro-batch of delivered sheets into staging."""
+        if batch in self.tickets.parts.folders():
+            added = self.tickets.parts.part(batch)
+        else:
+            # The inputs are listed anew, since the rows of a new sheet may be in a new file.
+            inputs = read_inputs(self.spark, self.folder)
+            rows = inputs.ticket_rows.join(deliveries.select("_file", "_sheet").distinct(), ["_file", "_sheet"], "left_semi")
+            kept = sheets.exclude_sheets(rows, self.params.exclude_sheets)
+            layouts = cut_lineage(sheets.header_layouts(kept))
+            self.checks.write(batch, sheets.check_inputs(kept, layouts))
+            cleaned = cleaning.clean_tickets(sheets.merge_sheets(kept, layouts), region_list(inputs.region_names), self.params)
+            tickets = cut_lineage(keyed_tickets(cleaned))
+            months = [r["_month"] for r in tickets.select("_month").distinct().collect()]
+            added = self.tickets.merge(batch, tickets.sortWithinPartitions("_month"), F.col("_month").isin(months))
+        for step in self.steps:
+            step(added, batch)
+        log.info("batch %s merged; input check so far: %s", batch, self.check_flags())
+
+    def run(self, files_per_trigger: int = 1) -> None:
+        """Process every delivery that is there and not processed yet, then stop."""
+        query = (
+            read_deliveries(self.spark, self.folder, files_per_trigger)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.work_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
-@dataclass
-class SheetIngest:
-    """foreachBatch handler that cleans deliveries into a ``CleanStore`` and refreshes staging."""
-
-    store: CleanStore
-    region_names: list[tuple[int, str]]
-    params: RunParams = field(default_factory=RunParams)
-    staging_table: str | None = None
-    hooks: Sequence[BatchHook] = ()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        kept = sheets.exclude_sheets(batch.select(*[f.name for f in TICKET_ROWS_SCHEMA.fields]), self.params.exclude_sheets)
-        layouts = cut_lineage(sheets.header_layouts(kept))
-        check = sheets.check_inputs(kept, layouts)
-        self.store.write_check(check, batch_id)
-        merged = sheets.merge_sheets(kept, layouts)
-        cleaned = cleaning.dedupe_rows(cleaning.clean_columns(merged, self.region_names, self.params))
-        stored = self.store.write_batch(cleaned.select(*PROVENANCE, *CLEAN_COLUMNS), batch_id)
-        log.info("batch %s stored; input check so far: %s", batch_id, self.store.checks())
-        # Turnaround is optional in a sheet, so only the final staging must have seen its columns.
-        staging = self.store.staging()
-        if self.staging_table:
-            write_table(staging, self.staging_table)
-        for hook in self.hooks:
-            hook(staging, batch_id, turnaround.repair_turnaround(stored))
+    def check_flags(self) -> dict:
+        """The input check over all deliveries so far together."""
+        seen = self.checks.read().where("loadedRows > 0")
+        flags = [F.coalesce(F.max(flag), F.lit(False)).alias(flag) for flag in CHECK_FLAGS]
+        return seen.agg(F.coalesce(F.sum("loadedRows"), F.lit(0)).alias("loadedRows"), *flags).first().asDict()
 
     def staging(self) -> DataFrame:
-        """Current staging rows; raises when the rows so far cannot pass the input check."""
-        flags = self.store.checks()
-        if flags["loadedRows"] > 0 and not all(flags[f] for f in CHECK_FLAGS):
-            missing = [f for f in CHECK_FLAGS if not flags[f]]
-            raise sheets.InputCheckError(f"delivered sheets lack turnaround columns: {missing}")
-        return self.store.staging()
-
-
-def run_ingest(
-    deliveries: DataFrame,
-    handler: SheetIngest,
-    checkpoint_location: str,
-    available_now: bool = True,
-):
-    """Start the streaming query; with ``available_now`` it processes every delivered file and stops."""
-    writer = deliveries.writeStream.foreachBatch(handler.process).option("checkpointLocation", checkpoint_location)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def ingest_sheets(
-    spark: SparkSession,
-    landing: str,
-    work_dir: str,
-    region_names: list[tuple[int, str]],
-    params: RunParams = RunParams(),
-    hooks: Sequence[BatchHook] = (),
-    files_per_trigger: int = 1,
-) -> DataFrame:
-    """Process every delivery in ``landing`` (resuming from ``work_dir``) and return staging.
-
-    ``work_dir`` holds the stream checkpoint and the clean store; running again after a stop
-    continues where the last recorded batch ended.
-    """
-    store = CleanStore(spark, f"{work_dir.rstrip('/')}/store")
-    handler = SheetIngest(store, region_names, params, params.staging_table, hooks)
-    run_ingest(read_deliveries(spark, landing, files_per_trigger), handler, f"{work_dir.rstrip('/')}/checkpoint")
-    return handler.staging()
+        """The staging rows; raises while the deliveries so far fail the input check together."""
+        flags = self.check_flags()
+        missing = [flag for flag in CHECK_FLAGS if not flags[flag]]
+        if missing or not flags["loadedRows"]:
+            raise sheets.InputCheckError(f"the sheets delivered so far cannot be processed: loadedRows={flags['loadedRows']}, missing={missing}")
+        return self.tickets.current().select(*PROVENANCE, *CLEAN_COLUMNS)

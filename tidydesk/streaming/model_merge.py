@@ -1,125 +1,80 @@
-"""Merge newly staged tickets into the published customers, complaints and rejects.
-
-Input batches are cleaned ticket rows before turnaround repair, as the ingest store holds them
-(equality for deduplication is decided on those values). Each merge, for batch ``b``:
-
-1. stores the batch's distinct rows under ``groups/batch=b`` (replacing that folder, so a replay
-   writes the same files);
-2. finds the batch's new tickets by an anti join against the groups of earlier batches, repairs
-   and links them, and stores their complaint rows under ``complaints/batch=b`` - earlier
-   complaints are never recomputed;
-3. upserts customers: the previous survivors (kept with their provenance under
-   ``survivors/batch=b``) and the batch's linked rows are reduced to the earliest row per
-   customerId, so a newly arrived earlier ticket can replace a survivor while IDs never change;
-4. publishes customers, complaints and rejects and reruns the three key checks.
-
-IDs are functions of (salt, id time, key), so any batch order gives the same tables as the batch
-build over the whole input.
+"""Merge newly staged tickets into customers and complaints instead of rebuilding them.
+
+For the tickets that a batch adds to staging, the merge
+
+1. links them to the client master and gives them their customer IDs. These are functions of (salt,
+   id time, key), so a customer keeps its ID and any order of batches gives the same tables;
+2. appends one complaint for each ticket that is new. A ticket that only replaces an equal one of
+   later provenance changes no complaint;
+3. keeps per customer the ticket with the earliest provenance, also when it arrives late;
+4. checks keys and required columns of what the batch brought, against all customers;
+5. adds the batch's parts to the catalog, customers first, so every complaint has its customer.
+
+``customers``, ``complaints``, ``rejects`` and the staging table are views over these parts.
+Rejects are the staged tickets without a phone, so they need no table of their own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidydesk.operators import cleaning, identity, turnaround
+from tidydesk.functions.text import UNKNOWN
+from tidydesk.operators import identity, quality
 from tidydesk.params import RunParams
-from tidydesk.schemas import CLEAN_COLUMNS, COMPLAINT_COLUMNS, CUSTOMER_COLUMNS, PROVENANCE, PROVENANCE_ORDER
-from tidydesk.plans.refresh import publish_tables
-from tidydesk.sources.storage import read_table
-
-_SURVIVOR_COLUMNS = tuple(PROVENANCE_ORDER) + tuple(c for c in CUSTOMER_COLUMNS)
-
-
-@dataclass
-class ModelState:
-    spark: SparkSession
-    path: str
-
-    def folder(self, kind: str) -> str:
-        return f"{self.path.rstrip('/')}/{kind}"
-
-    def batches(self, kind: str) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.folder(kind))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
-
-    def read(self, kind: str, before: int | None = None) -> DataFrame | None:
-        ids = [b for b in self.batches(kind) if before is None or b < before]
-        if not ids:
-            return None
-        df = self.spark.read.option("basePath", self.folder(kind)).parquet(*[f"{self.folder(kind)}/batch={b}" for b in ids])
-        return df
-
-    def write(self, kind: str, batch_id: int, df: DataFrame) -> DataFrame:
-        target = f"{self.folder(kind)}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-
-def _null_safe_key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    cond = None
-    for c in CLEAN_COLUMNS:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return left.join(right, cond, how)
-
-
-def merge_staged_batch(
-    spark: SparkSession,
-    batch_clean: DataFrame,
-    batch_id: int,
-    client_master: DataFrame,
-    state_dir: str,
-    params: RunParams = RunParams(),
-) -> DataFrame:
-    """Merge one batch of cleaned (pre-repair) ticket rows; returns the published customers."""
-    state = ModelState(spark, state_dir)
-    groups = state.write("groups", batch_id, cleaning.dedupe_rows(batch_clean.select(*PROVENANCE, *CLEAN_COLUMNS)))
-    earlier = state.read("groups", before=batch_id)
-    if earlier is not None:
-        new_groups = _null_safe_key_join(groups, earlier.select(*CLEAN_COLUMNS), "left_anti")
-    else:
-        new_groups = groups
-    links = identity.phone_links(client_master)
-
-    resolved_new = identity.resolve_customer_ids(turnaround.repair_turnaround(new_groups), links, params)
-    state.write("complaints", batch_id, identity.build_complaints(resolved_new, params.as_of))
-
-    linked = identity._with_links(turnaround.repair_turnaround(groups), links, params).filter(
-        F.col("customerId").isNotNull()
-    )
-    batch_survivors = linked.select(*_SURVIVOR_COLUMNS)
-    previous = state.read("survivors", before=batch_id)
-    if previous is not None:
-        last = max(b for b in state.batches("survivors") if b < batch_id)
-        previous = previous.filter(F.col("batch") == last).select(*_SURVIVOR_COLUMNS)
-        pool = previous.unionByName(batch_survivors)
-    else:
-        pool = batch_survivors
-    payload = [c for c in CUSTOMER_COLUMNS if c != "customerId"]
-    best = pool.groupBy("customerId").agg(
-        F.min(F.struct(*[F.col(c) for c in PROVENANCE_ORDER], *[F.col(c) for c in payload])).alias("_s")
-    )
-    survivors = best.select("customerId", *[F.col(f"_s.{c}").alias(c) for c in list(PROVENANCE_ORDER) + payload])
-    survivors = state.write("survivors", batch_id, survivors)
-
-    return publish_merged(spark, state, batch_id, params)
-
-
-def publish_merged(spark: SparkSession, state: ModelState, upto: int, params: RunParams) -> DataFrame:
-    """Publish the merged state up to batch ``upto`` and rerun the key checks."""
-    ns = params.namespace
-    survivors = state.read("survivors").filter(F.col("batch") == upto)
-    customers = survivors.withColumn("name", F.coalesce(F.col("name"), F.lit("Unknown"))).select(*CUSTOMER_COLUMNS)
-    complaints = state.read("complaints").filter(F.col("batch") <= upto).select(*COMPLAINT_COLUMNS)
-    all_groups = cleaning.dedupe_rows(state.read("groups").filter(F.col("batch") <= upto).drop("batch"))
-    rejects = turnaround.repair_turnaround(all_groups).filter(F.col("number").isNull()).select(*PROVENANCE, *CLEAN_COLUMNS)
-    publish_tables(spark, customers, complaints, rejects, ns)
-    return read_table(spark, "customers", ns)
+from tidydesk.schemas import CLEAN_COLUMNS, COMPLAINT_COLUMNS, CUSTOMER_COLUMNS, PROVENANCE, STAGING_SCHEMA
+from tidydesk.sources.storage import VIEW, cut_lineage, move_names, table_place
+from tidydesk.streaming.parts import KEEPER_FIELDS, KeptRows, Parts, current_sql
+
+
+def _fields(columns: tuple[str, ...]) -> list[T.StructField]:
+    types = {f.name: f.dataType for f in STAGING_SCHEMA}
+    return [T.StructField(c, types.get(c, T.StringType())) for c in columns]
+
+
+class ModelMerge:
+    """A step of the ingest that keeps the customer model current; its state lies in ``work_dir``."""
+
+    def __init__(self, spark: SparkSession, client_master: DataFrame, work_dir: str, params: RunParams = RunParams()):
+        self.spark, self.client_master, self.params = spark, client_master, params
+        folder = work_dir.rstrip("/")
+        self.customer_rows = KeptRows(Parts(spark, f"{folder}/customers", T.StructType([*_fields((*PROVENANCE, *CUSTOMER_COLUMNS)), *KEEPER_FIELDS])))
+        self.complaint_rows = Parts(spark, f"{folder}/complaints", T.StructType(_fields(COMPLAINT_COLUMNS)))
+
+    def __call__(self, added: DataFrame, batch: int) -> None:
+        links = identity.phone_links(self.client_master)
+        resolved = cut_lineage(identity.resolve_customer_ids(added, links, self.params).where("customerId IS NOT NULL"))
+        new = identity.build_complaints(resolved.where("_replaces IS NULL"), self.params.as_of)
+        complaints = self.complaint_rows.write(batch, new)
+
+        first = F.min(F.struct("_file", "_sheet_pos", "_row", "_sheet", *[c for c in CUSTOMER_COLUMNS if c != "customerId"])).alias("_first")
+        best = resolved.groupBy("customerId").agg(first).select("customerId", "_first.*", F.col("customerId").cast("binary").alias("_key"))
+        self.customer_rows.merge(batch, best)
+        concerned = self.customers().join(resolved.select("customerId").distinct(), "customerId", "left_semi")
+        quality.enforce_checks(concerned, complaints)
+
+    def customers(self) -> DataFrame:
+        """The customers table as of the last merged batch."""
+        return self.customer_rows.current().withColumn("name", F.coalesce("name", F.lit(UNKNOWN))).select(*CUSTOMER_COLUMNS)
+
+    def complaints(self) -> DataFrame:
+        """The complaints table as of the last merged batch."""
+        return self.complaint_rows.read()
+
+    def publish(self, tickets: KeptRows) -> None:
+        """Show staging and the model in the catalog; once the views are there, only new parts are added."""
+        namespace = self.params.namespace
+        customers = self.customer_rows.parts.attach("customers_parts", namespace)
+        complaints = self.complaint_rows.attach("complaints_parts", namespace)
+        staged = tickets.parts.attach("tickets_parts", namespace)
+        named = ", ".join(f"coalesce(r.name, '{UNKNOWN}') AS name" if c == "name" else f"r.{c}" for c in CUSTOMER_COLUMNS)
+        rows = current_sql(staged, ", ".join(f"r.{c}" for c in (*PROVENANCE, *CLEAN_COLUMNS)))
+        views = {
+            "customers": current_sql(customers, named),
+            "complaints": f"SELECT {', '.join(COMPLAINT_COLUMNS)} FROM {complaints}",
+            "rejects": f"{rows} WHERE r.number IS NULL",
+        }
+        places = {name: f"{VIEW}{text}" for name, text in views.items()}
+        if any(table_place(self.spark, name, namespace) != place for name, place in places.items()):
+            move_names(self.spark, places, namespace)

@@ -1,105 +1,57 @@
-"""Report summaries kept current while sheets arrive, as hooks of the ingest's micro-batches.
+"""Report summaries kept current while sheets arrive.
 
-A summary row depends only on the staged tickets of its key (a calendar month of log date, or a
-region): the client link and the customer ID are functions of each ticket. So after each batch the
-hook collects the keys that the batch's rows touch (a bounded set: months of the calendar, names
-of the region list), recomputes the report for staging rows with those keys only - the filter is
-on grouping columns, so Spark applies it before deduplication - and keeps the other rows of the
-previous summary. A month or region that gets rows long after it ended simply changes again;
-nothing is dropped for lateness.
+Each batch adds a part with one row per customer, month and region: complaints, turnaround days and
+resolved complaints of its new tickets. A summary adds these up, so neither a batch nor a reader
+goes back to the tickets, and a month or region that gets tickets long after it ended changes again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidydesk.functions.reporting import month_label, month_start
-from tidydesk.operators import identity, reports
-from tidydesk.operators.regions import region_list
+from tidydesk.functions.reporting import month_label, month_start, percentage
+from tidydesk.functions.text import UNKNOWN
+from tidydesk.operators import identity
+from tidydesk.operators.reports import RESOLVED
 from tidydesk.params import RunParams
-from tidydesk.sources.storage import cut_lineage, qualified, read_table, write_table
-from tidydesk.sources.tables import Inputs
-from tidydesk.streaming.ingest import ingest_sheets
-
-Report = Callable[[DataFrame], DataFrame]
-
-@dataclass(frozen=True)
-class SummarySpec:
-    """A report, the summary column holding its key, and the same key computed on staging rows."""
-
-    report: Report
-    key_column: str
-    staging_key: Callable[[RunParams], Column]
-
-
-def _month_key(params: RunParams) -> Column:
-    # Complaints without a log date are counted in the month of as_of.
-    return month_label(month_start(F.coalesce(F.col("logDate"), F.lit(params.as_of).cast("date"))))
-
-
-MONTHLY = SummarySpec(reports.monthly_complaint_summary, "month", _month_key)
-REGIONAL = SummarySpec(reports.regional_stats, "region", lambda params: F.col("region"))
-
-
-def _table_exists(spark: SparkSession, table: str, namespace: str) -> bool:
-    return spark.catalog.tableExists(qualified(table, namespace).replace("`", ""))
-
-
-def summary_hook(client_master: DataFrame, params: RunParams, spec: SummarySpec, table: str, namespace: str):
-    def hook(staging: DataFrame, batch_id: int, batch_rows: DataFrame) -> None:
-        spark = staging.sparkSession
-        key = spec.staging_key(params)
-        # The first batch of a stream rebuilds the table, so rows of an earlier stream never linger.
-        if batch_id > 0 and _table_exists(spark, table, namespace):
-            touched = cut_lineage(batch_rows.select(key.alias("_key")).distinct().where("_key is not null"))
-            scope = staging.withColumn("_key", key).join(touched, "_key", "left_semi").drop("_key")
-            stored = read_table(spark, table, namespace)
-            kept = stored.join(touched, stored[spec.key_column] == touched["_key"], "left_anti")
-            fresh = spec.report(identity.build_model(scope, client_master, params).complaints).unionByName(kept)
-        else:
-            fresh = spec.report(identity.build_model(staging, client_master, params).complaints)
-        write_table(fresh, table, namespace)
-
-    return hook
-
-
-def stream_summary(
-    spark: SparkSession,
-    inputs: Inputs,
-    landing: str,
-    work_dir: str,
-    spec: SummarySpec,
-    table: str,
-    params: RunParams = RunParams(),
-    files_per_trigger: int = 1,
-) -> DataFrame:
-    """Ingest every delivery in ``landing`` and keep ``table`` equal to the report over staging."""
-    hook = summary_hook(inputs.client_master, params, spec, table, params.namespace)
-    ingest_sheets(
-        spark, landing, work_dir, region_list(inputs.region_names), params, hooks=[hook],
-        files_per_trigger=files_per_trigger,
-    )
-    return read_table(spark, table, params.namespace)
-
-
-def stream_monthly_summary(
-    spark, inputs: Inputs, landing: str, work_dir: str, params: RunParams = RunParams(), files_per_trigger: int = 1
-) -> DataFrame:
-    """Monthly complaint summary kept current as sheets arrive (table ``stream_monthly_summary``)."""
-    return stream_summary(
-        spark, inputs, landing, work_dir, MONTHLY, "stream_monthly_summary", params,
-        files_per_trigger,
-    )
-
-
-def stream_regional_stats(
-    spark, inputs: Inputs, landing: str, work_dir: str, params: RunParams = RunParams(), files_per_trigger: int = 1
-) -> DataFrame:
-    """Regional resolution figures kept current as sheets arrive (table ``stream_regional_stats``)."""
-    return stream_summary(
-        spark, inputs, landing, work_dir, REGIONAL, "stream_regional_stats", params, files_per_trigger
-    )
+from tidydesk.streaming.parts import Parts
+
+ROLLUP_SCHEMA = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("region", T.StringType()), T.StructField("customerId", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in ("complaints", "turnaroundDays", "withTurnaround", "resolved")],
+])
+
+
+class SummaryRollup:
+    """A step of the ingest that counts new complaints per customer, month and region."""
+
+    def __init__(self, spark: SparkSession, client_master: DataFrame, work_dir: str, params: RunParams = RunParams()):
+        self.client_master, self.params = client_master, params
+        self.parts = Parts(spark, f"{work_dir.rstrip('/')}/rollup", ROLLUP_SCHEMA)
+
+    def __call__(self, added: DataFrame, batch: int) -> None:
+        resolved = identity.resolve_customer_ids(added.where("_replaces IS NULL"), identity.phone_links(self.client_master), self.params)
+        complaints = identity.build_complaints(resolved, self.params.as_of)
+        self.parts.write(batch, complaints.groupBy(month_start("logDate").alias("month"), "region", "customerId").agg(
+            F.count(F.lit(1)).alias("complaints"), F.sum("turnaroundTime").alias("turnaroundDays"),
+            F.count("turnaroundTime").alias("withTurnaround"), F.count_if(F.col("status") == F.lit(RESOLVED)).alias("resolved"),
+        ))
+
+    def _summary(self, rows: DataFrame, key: str, *more: Column) -> DataFrame:
+        return rows.groupBy(key).agg(
+            F.sum("complaints").alias("totalComplaints"), F.count_distinct("customerId").alias("uniqueCustomers"),
+            F.try_divide(F.sum("turnaroundDays"), F.sum("withTurnaround")).alias("avgTurnaroundTime"), *more,
+        )
+
+    def monthly_complaint_summary(self) -> DataFrame:
+        """Per month of log date, newest first: complaints, distinct customers and mean turnaround."""
+        months = self._summary(self.parts.read(), "month").orderBy(F.desc("month"))
+        return months.withColumn("month", month_label("month"))
+
+    def regional_stats(self) -> DataFrame:
+        """Per region (NULL and Unknown left out): complaints, distinct customers, mean turnaround, resolution rate."""
+        known = self.parts.read().where(F.col("region") != F.lit(UNKNOWN))
+        regions = self._summary(known, "region", F.sum("resolved").alias("resolvedCount"))
+        return regions.withColumn("resolutionRate", percentage("resolvedCount", "totalComplaints")).orderBy(F.desc("totalComplaints"), "region")
