@@ -8,22 +8,28 @@ the model in the ``customer_model`` namespace).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidydesk.operators import cleaning, identity, quality, reports, sheets, turnaround
+from tidydesk.operators import casework, cleaning, identity, people, quality, reports, sheets, turnaround
 from tidydesk.functions.values import normalize_phone
 from tidydesk.operators.regions import correct_regions, region_correction_audit
 from tidydesk.params import RunParams
 from tidydesk.plans import refresh
 from tidydesk.schemas import CUSTOMER_SPLIT_COLUMNS, PROVENANCE, PROVENANCE_ORDER
-from tidydesk.sources.storage import read_table, write_tables
-from tidydesk.sources.tables import read_inputs
+from tidydesk.sources import files
+from tidydesk.sources.storage import read_table, table_place, write_tables
+from tidydesk.sources.tables import Inputs, read_inputs
 
 log = logging.getLogger("tidydesk")
 
+# Sheets that arrived from here on are what the report on changes calls new.
+CHANGES_SINCE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def _run(spark: SparkSession, folder: str, params: RunParams | None = None) -> refresh.Refresh:
     return refresh.Refresh(read_inputs(spark, folder), params or RunParams())
@@ -382,6 +388,63 @@ def lookup_customer_complaints(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lookup_customer_complaints(*_checked(run), "phone", raw, run.params)
 
 
+# Questions to the published model
+
+
+def _published(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored customers and complaints, published first if the inputs have changed since."""
+    return refresh.published_model(spark, _run(spark, folder), files.version(spark, f"{folder}/*.parquet"))
+
+
+def match_contact_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is behind each phone of the client master, as typed there, and how often they complained."""
+    contacts = people.client_contacts(read_inputs(spark, folder).client_master)
+    return people.match_contacts(contacts, *_published(spark, folder))
+
+
+def find_split_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """People who hold several customer IDs, by equal name and birth date."""
+    return people.split_customers(*_published(spark, folder))
+
+
+def complaint_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and month: complaints carried over, logged, closed and left open."""
+    return casework.complaint_backlog(_run(spark, folder).complaints)
+
+
+def complaint_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's repeated complaints about the same thing, gathered into cases."""
+    return casework.complaint_cases(*_published(spark, folder))
+
+
+def resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per complaint type, the share of complaints still open after each number of days."""
+    run = _run(spark, folder)
+    return casework.resolution_curve(run.complaints, run.params.as_of)
+
+
+def reconcile_unresolved(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the tickets on the excluded sheets, by the monthly sheets."""
+    run = _run(spark, folder)
+    listed = cleaning.clean_columns(sheets.merge_sheets(run.excluded), run.region_names, run.params)
+    return casework.reconcile_sheets(listed, run.clean)
+
+
+def refresh_changes(spark: SparkSession, folder: str, since: dt.datetime = CHANGES_SINCE) -> DataFrame:
+    """What the sheets that first arrived at or after ``since`` changed in the published model."""
+    run = _run(spark, folder)
+    arrived = run.inputs.workbook_sheets.groupBy("_file", "_sheet").agg(F.min("received_at").alias("first")).where(F.col("first") >= F.lit(since))
+    before = replace(run.inputs, ticket_rows=run.inputs.ticket_rows.join(arrived, ["_file", "_sheet"], "left_anti"))
+    namespace = run.params.namespace
+
+    def publish(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+        # Read by folder, so the names may move on to the next model.
+        refresh.publish_model(spark, refresh.Refresh(inputs, run.params).lazy_model, namespace)
+        return tuple(spark.read.parquet(table_place(spark, name, namespace)) for name in ("customers", "complaints"))
+
+    return people.model_changes(publish(before), publish(run.inputs))
+
+
 # Storage and whole jobs
 
 

@@ -7,6 +7,7 @@ cleaning is never recomputed by the identity branches.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import cached_property
 
@@ -17,7 +18,8 @@ from tidydesk.operators import cleaning, identity, quality, reports, sheets, tur
 from tidydesk.operators.regions import region_list
 from tidydesk.params import RunParams
 from tidydesk.plans import views as views_sql
-from tidydesk.sources.storage import cut_lineage, move_names, read_table, write_files, write_table
+from tidydesk.sources import files
+from tidydesk.sources.storage import cut_lineage, move_names, read_table, table_place, write_files, write_table
 from tidydesk.schemas import COMPLAINT_COLUMNS
 from tidydesk.sources.tables import Inputs
 
@@ -225,6 +227,25 @@ def publish_tables(
     return published_counts(spark, namespace)
 
 
+def published_model(spark: SparkSession, run: Refresh, version: str) -> tuple[DataFrame, DataFrame]:
+    """The stored customers and complaints of a run's namespace, published first unless they are current.
+
+    ``version`` stands for the state of the inputs. A note of it and of the tables' folders is kept
+    beside them, so a later call with the same inputs answers from the tables alone.
+    """
+    namespace = run.params.namespace
+
+    def note() -> str:
+        places = [table_place(spark, name, namespace) for name in ("customers", "complaints")]
+        state = hashlib.sha256(repr((version, run.params, places)).encode()).hexdigest()
+        return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published/{namespace}-{state}"
+
+    if not files.matching(spark, note()):
+        publish_model(spark, run.lazy_model, namespace)
+        files.write_text(spark, note(), "")
+    return read_table(spark, "customers", namespace), read_table(spark, "complaints", namespace)
+
+
 def published_counts(spark: SparkSession, namespace: str) -> DataFrame:
     parts = [
         read_table(spark, t, namespace).select(F.lit(t).alias("tableName"), F.count(F.lit(1)).cast("bigint").alias("rows"))
