@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidydesk.operators import quality, reports
+from tidydesk.operators.sheets import InputCheckError
 from tidydesk.params import RunParams
 from tidydesk.plans import refresh
 from tidydesk.sources.tables import read_inputs
@@ -158,6 +159,10 @@ def test_count_laws(run):
     stages = {r.stage: r.rows for r in run.stage_counts().collect()}
     assert stages["loaded"] == stages["excluded"] + stages["merged"]
     assert stages["cleaned"] == stages["complaints"] + stages["rejects"]
+    model = run.lazy_model
+    counted = {"loaded": run.inputs.ticket_rows, "merged": run.merged, "cleaned": run.clean, "customerCandidates": model.candidates,
+               "customers": model.customers, "complaints": model.complaints, "rejects": model.rejects}
+    assert {stage: stages[stage] for stage in counted} == {stage: df.count() for stage, df in counted.items()}
     assert stages["duplicatesRemoved"] == stages["merged"] - stages["cleaned"]
     audit = cleaning.phone_format_audit(run.merged).collect()
     assert sum(r.rows for r in audit) == stages["merged"]
@@ -186,3 +191,64 @@ def test_approximate_reports_within_bounds(run):
         assert abs(r.approxUniqueCustomers - monthly[r.month].uniqueCustomers) <= 0.05 * monthly[r.month].uniqueCustomers
     for r in reports.approx_monthly_top_types(complaints).collect():
         assert r.share >= 0.1 and r.month in monthly
+
+
+def test_full_refresh_writes_every_output(spark, small_dir, run):
+    params = RunParams(as_of=run.params.as_of, namespace="whole_model", staging_table="whole_staging")
+    outputs = {r.output: r.rows for r in refresh.full_refresh(spark, run.inputs, params).collect()}
+    model = run.lazy_model
+    assert outputs["whole_staging"] == run.staged.count()
+    assert [outputs[t] for t in ("customers", "complaints", "rejects")] == [model.customers.count(), model.complaints.count(), model.rejects.count()]
+    assert outputs["mv_monthly_complaint_summary"] == outputs["vw_monthly_trends"] == reports.monthly_trends(model.complaints).count()
+    assert len(outputs) == 10
+    again = {r.output: r.rows for r in refresh.full_refresh(spark, run.inputs, params).collect()}
+    assert again == outputs
+    assert _rows(spark.table("whole_model.mv_monthly_complaint_summary")) == _rows(reports.monthly_complaint_summary(model.complaints))
+
+
+def test_inputs_without_turnaround_stop_the_refresh(spark, run):
+    from dataclasses import replace
+
+    # The made-up sheets lose the column that the check asks for.
+    cells = F.filter("cells", lambda c: ~F.lower(F.trim(c["header"])).isin("tat"))
+    broken = replace(run.inputs, ticket_rows=run.inputs.ticket_rows.withColumn("cells", cells))
+    with pytest.raises(InputCheckError, match="hasTurnaroundTime"):
+        refresh.full_refresh(spark, broken, RunParams(namespace="never_written"))
+    empty = replace(run.inputs, ticket_rows=run.inputs.ticket_rows.limit(0))
+    with pytest.raises(InputCheckError, match="loadedRows=0"):
+        refresh.stage_clean_tickets(spark, refresh.Refresh(empty, run.params))
+    assert not spark.catalog.databaseExists("never_written")
+
+
+def test_match_coverage_counts_profiles_and_rows(run):
+    model, got = run.lazy_model, run.match_coverage().first()
+    customers = model.customers.collect()
+    assert (got.customersAfter, got.withProfile) == (len(customers), sum(c.profileId is not None for c in customers))
+    assert got.withoutProfile == got.customersAfter - got.withProfile
+    assert (got.candidatesBefore, got.complaintsBefore, got.complaintsAfter) == (model.candidates.count(), run.staged.count(), model.complaints.count())
+
+
+def test_custom_split_keeps_only_complaints_of_its_customers(run):
+    from tidydesk.operators.identity import customer_candidates
+
+    some = F.col("number").endswith("1")
+    model = run.model(run.staged, split=lambda staging: (customer_candidates(staging.where(some)), staging))
+    kept = {c.customerId for c in model.customers.collect()}
+    assert kept and {c.customerId for c in model.complaints.collect()} == kept
+    assert model.complaints.count() < run.lazy_model.complaints.count()
+
+
+def test_applied_constraints_are_stored_and_checked(spark, run):
+    model = run.lazy_model
+    undated = model.complaints.withColumn("logDate", F.lit(None).cast("date"))
+    customers, complaints = quality.apply_constraints(model.customers, undated, run.params)
+    assert _rows(customers) == _rows(model.customers)
+    assert {r.logDate for r in complaints.select("logDate").distinct().collect()} == {run.params.as_of}
+    with pytest.raises(quality.ConstraintViolation, match="foreign key"):
+        quality.apply_constraints(model.customers.limit(1), model.complaints, run.params)
+
+
+def test_preview_has_the_first_rows(run):
+    first = quality.preview_rows(run.staged).collect()
+    rows = sorted(run.staged.collect(), key=lambda r: (r._file, r._sheet_pos, r._row, r._sheet))
+    assert [tuple(r) for r in first] == [tuple(r) for r in rows[:3]]

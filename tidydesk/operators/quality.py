@@ -6,8 +6,6 @@ Checks return small DataFrames; ``enforce_checks`` collects them (a handful of r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,14 +105,3 @@ def preview_rows(df: DataFrame, n: int = 3) -> DataFrame:
 
 def count_rows(df: DataFrame) -> DataFrame:
     return df.select(F.count(F.lit(1)).cast("bigint").alias("rows"))
-
-
-def stage_rows(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per (stage name, row count); each count is a scalar subquery of one query."""
-    (first_name, first), rest = stages[0], stages[1:]
-    base = first.agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
-    entries = [F.struct(F.lit(first_name).alias("stage"), F.col("_n").alias("rows"))] + [
-        F.struct(F.lit(name).alias("stage"), df.select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows"))
-        for name, df in rest
-    ]
-    return base.select(F.explode(F.array(*entries)).alias("_s")).select("_s.stage", "_s.rows")

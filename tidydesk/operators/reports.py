@@ -8,7 +8,7 @@ task. Shares of the total use a scalar subquery instead of a second scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidydesk.functions.reporting import month_label, month_start, percentage, turnaround_category
@@ -105,38 +105,42 @@ def complaint_status(complaints: DataFrame) -> DataFrame:
     ).orderBy(F.desc("complaintCount"), "status")
 
 
-def _monthly(complaints: DataFrame, with_modes: bool) -> DataFrame:
-    dated = complaints.filter(F.col("logDate").isNotNull()).withColumn("_month", month_start("logDate"))
-    aggs = [
-        F.count(F.lit(1)).alias("totalComplaints"),
-        F.count_distinct("customerId").alias("uniqueCustomers"),
-        F.avg("turnaroundTime").alias("avgTurnaroundTime"),
-    ]
-    if with_modes:
-        aggs += [
-            F.mode("natureOfComplaint", deterministic=True).alias("topComplaintType"),
-            F.mode("region", deterministic=True).alias("topRegion"),
-        ]
-    agg = dated.groupBy("_month").agg(*aggs)
-    cols = [
-        month_label("_month").alias("month"),
-        F.col("totalComplaints").cast("bigint"),
-        F.col("uniqueCustomers").cast("bigint"),
-        F.col("avgTurnaroundTime").cast("double"),
-    ]
-    if with_modes:
-        cols += ["topComplaintType", "topRegion"]
-    return agg.orderBy(F.desc("_month")).select(*cols)
+def _top(kind: str) -> Column:
+    """The most frequent non-NULL value of a kind, the smallest of equals."""
+    counted = F.when((F.col("kind") == kind) & F.col("value").isNotNull(), F.struct((-F.col("n")).alias("order"), "value"))
+    return F.min(counted)["value"]
 
 
 def monthly_trends(complaints: DataFrame) -> DataFrame:
-    """Per calendar month of log date: counts, distinct customers, mean turnaround, top type and region."""
-    return _monthly(complaints, with_modes=True)
+    """Per calendar month of log date: counts, distinct customers, mean turnaround, top type and region.
+
+    Complaints are first counted per month and value, then the months are put together from these
+    counts, so no task holds all complaints or all values of a month.
+    """
+    kinds = {"customer": "customerId", "type": "natureOfComplaint", "region": "region"}
+    values = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for kind, c in kinds.items()]))
+    dated = complaints.filter(F.col("logDate").isNotNull()).select(month_start("logDate").alias("_month"), "turnaroundTime", values.alias("v"))
+    counts = dated.groupBy("_month", "v.kind", "v.value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("turnaroundTime").alias("days"), F.count("turnaroundTime").alias("timed")
+    )
+    customer = F.col("kind") == "customer"
+    months = counts.groupBy("_month").agg(
+        F.sum(F.when(customer, F.col("n"))).alias("totalComplaints"),
+        F.count_if(customer & F.col("value").isNotNull()).alias("uniqueCustomers"),
+        F.try_divide(F.sum(F.when(customer, F.col("days"))), F.sum(F.when(customer, F.col("timed")))).alias("avgTurnaroundTime"),
+        _top("type").alias("topComplaintType"),
+        _top("region").alias("topRegion"),
+    )
+    return months.orderBy(F.desc("_month")).select(month_label("_month").alias("month"), *months.columns[1:])
 
 
 def monthly_complaint_summary(complaints: DataFrame) -> DataFrame:
     """The first four columns of the monthly trends."""
-    return _monthly(complaints, with_modes=False)
+    dated = complaints.filter(F.col("logDate").isNotNull()).withColumn("_month", month_start("logDate"))
+    agg = dated.groupBy("_month").agg(
+        F.count(F.lit(1)).alias("totalComplaints"), F.count_distinct("customerId").alias("uniqueCustomers"), F.avg("turnaroundTime").alias("avgTurnaroundTime")
+    )
+    return agg.orderBy(F.desc("_month")).select(month_label("_month").alias("month"), "totalComplaints", "uniqueCustomers", "avgTurnaroundTime")
 
 
 # Relative standard error of the distinct-count sketches: 1% keeps every estimate well inside 5%.

@@ -154,8 +154,7 @@ def tat_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_clean_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The first phase: check, clean, repair and store the staging table."""
-    run = _run(spark, folder)
-    return refresh.stage_clean_tickets(spark, run)
+    return refresh.stage_clean_tickets(spark, _run(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:

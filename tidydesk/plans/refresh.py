@@ -20,7 +20,7 @@ from tidydesk.params import RunParams
 from tidydesk.plans import views as views_sql
 from tidydesk.sources import files
 from tidydesk.sources.storage import cut_lineage, move_names, read_table, table_place, write_files, write_table
-from tidydesk.schemas import COMPLAINT_COLUMNS
+from tidydesk.schemas import COMPLAINT_COLUMNS, CUSTOMER_SPLIT_COLUMNS
 from tidydesk.sources.tables import Inputs
 
 log = logging.getLogger("tidydesk")
@@ -94,38 +94,31 @@ class Refresh:
     def lazy_model(self) -> identity.CustomerModel:
         return self.model(self.staged)
 
-    def first_phase_counts(self, staged: DataFrame | None = None) -> list[tuple[str, DataFrame]]:
-        """Stage inputs for counting. The merge is one row per kept row, and staging has one row
-        per cleaned ticket, so those counts read the kept rows and the stored staging instead of
-        recomputing the merge and the cleaning."""
-        return [
-            ("loaded", self.inputs.ticket_rows),
-            ("excluded", self.excluded),
-            ("merged", self.kept),
-            ("cleaned", self.staged if staged is None else staged),
-        ]
-
     def stage_counts(self) -> DataFrame:
-        """Row counts per stage of the refresh, with duplicates removed as merged minus cleaned."""
-        m = self.lazy_model
-        counts = quality.stage_rows(
-            self.first_phase_counts()
-            + [
-                ("customerCandidates", m.candidates),
-                ("customers", m.customers),
-                ("complaints", m.complaints),
-                ("rejects", m.rejects),
-            ]
-        )
-        merged = F.max(F.when(F.col("stage") == "merged", F.col("rows"))).over(_whole())
-        cleaned = F.max(F.when(F.col("stage") == "cleaned", F.col("rows"))).over(_whole())
-        dup = counts.filter(F.col("stage") == "merged").select(
-            F.lit("duplicatesRemoved").alias("stage"), F.col("rows").alias("rows")
+        """Row counts per stage of the refresh, with duplicates removed as merged minus cleaned.
+
+        The model is counted by one aggregation over the linked tickets.
+        """
+        counts = self.first_phase_counts(self.staged)
+        person = F.struct(*CUSTOMER_SPLIT_COLUMNS)
+        model = self.lazy_model.resolved.agg(
+            F.count_distinct(person).alias("customerCandidates"), F.count_distinct("customerId").alias("customers"),
+            F.count("customerId").alias("complaints"), F.count_if(F.col("customerId").isNull()).alias("rejects"),
         )
-        with_dup = counts.unionByName(dup).withColumn(
-            "rows", F.when(F.col("stage") == "duplicatesRemoved", merged - cleaned).otherwise(F.col("rows"))
-        )
-        return with_dup.select("stage", F.col("rows").cast("bigint").alias("rows"))
+        rows = [F.struct(F.lit(stage).alias("stage"), F.lit(n).cast("bigint").alias("rows")) for stage, n in counts.items()]
+        rows += [F.struct(F.lit(stage).alias("stage"), F.col(stage).cast("bigint").alias("rows")) for stage in model.columns]
+        return model.select(F.inline(F.array(*rows)))
+
+    def first_phase_counts(self, staged: DataFrame) -> dict[str, int]:
+        """Rows loaded, excluded, merged, cleaned and removed as duplicates.
+
+        The delivered rows are counted once, by their sheet names alone, and the stored staging by
+        its file footers. Counters inside the cleaning job would count a repeated task twice.
+        """
+        excluded = F.count_if(sheets.excluded_flag("_sheet", self.params.exclude_sheets))
+        seen = self.inputs.ticket_rows.agg(F.count(F.lit(1)).alias("loaded"), excluded.alias("excluded")).first().asDict()
+        merged, cleaned = seen["loaded"] - seen["excluded"], staged.count()
+        return {**seen, "merged": merged, "cleaned": cleaned, "duplicatesRemoved": merged - cleaned}
 
     def ticket_disposition(self) -> DataFrame:
         """Fate of every distinct delivered row: excluded, duplicate, rejected or complaint."""
@@ -146,12 +139,6 @@ class Refresh:
         return match_coverage(self.lazy_model, self.staged)
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def match_coverage(model: identity.CustomerModel, staging: DataFrame) -> DataFrame:
     """Customers with and without a profile, and rows before and after ID assignment."""
     cust = model.customers.agg(
@@ -178,9 +165,7 @@ def stage_clean_tickets(spark: SparkSession, run: Refresh) -> DataFrame:
     ).first()
     log.info("sheet profile: %s", summary.asDict())
     staged = write_table(run.repaired, run.params.staging_table)
-    counts = {r["stage"]: r["rows"] for r in quality.stage_rows(run.first_phase_counts(staged)).collect()}
-    counts["duplicatesRemoved"] = counts["merged"] - counts["cleaned"]
-    log.info("stage counts: %s", counts)
+    log.info("stage counts: %s", run.first_phase_counts(staged))
     log.info("staging preview: %s", [r.asDict() for r in quality.preview_rows(staged).collect()])
     return staged
 

@@ -58,13 +58,17 @@ def view_sql(ns: str, limits: tuple[int, int] = (24, 72)) -> dict[str, str]:
                   FROM `{ns}`.complaints GROUP BY status)
             ORDER BY complaintCount DESC, status""",
         "vw_monthly_trends": f"""
-            SELECT {_month_label("m")} AS month, CAST(n AS BIGINT) AS totalComplaints,
-                   CAST(u AS BIGINT) AS uniqueCustomers, CAST(a AS DOUBLE) AS avgTurnaroundTime,
-                   topComplaintType, topRegion
-            FROM (SELECT trunc(logDate, 'MM') AS m, count(*) AS n, count(DISTINCT customerId) AS u,
-                         avg(turnaroundTime) AS a, mode(natureOfComplaint, true) AS topComplaintType,
-                         mode(region, true) AS topRegion
-                  FROM `{ns}`.complaints WHERE logDate IS NOT NULL GROUP BY trunc(logDate, 'MM'))
+            SELECT {_month_label("m")} AS month, sum(CASE kind WHEN 'customer' THEN n END) AS totalComplaints,
+                   count_if(kind = 'customer' AND value IS NOT NULL) AS uniqueCustomers,
+                   try_divide(sum(CASE kind WHEN 'customer' THEN days END), sum(CASE kind WHEN 'customer' THEN timed END)) AS avgTurnaroundTime,
+                   min(CASE WHEN kind = 'type' AND value IS NOT NULL THEN struct(-n, value) END).value AS topComplaintType,
+                   min(CASE WHEN kind = 'region' AND value IS NOT NULL THEN struct(-n, value) END).value AS topRegion
+            FROM (SELECT m, kind, value, count(*) AS n, sum(turnaroundTime) AS days, count(turnaroundTime) AS timed
+                  FROM (SELECT trunc(logDate, 'MM') AS m, turnaroundTime,
+                               stack(3, 'customer', customerId, 'type', natureOfComplaint, 'region', region) AS (kind, value)
+                        FROM `{ns}`.complaints WHERE logDate IS NOT NULL)
+                  GROUP BY m, kind, value)
+            GROUP BY m
             ORDER BY m DESC""",
     }
 
