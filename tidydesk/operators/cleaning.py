@@ -30,12 +30,15 @@ def strip_columns(merged: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     return merged.select(*PROVENANCE, *[strip_text(c).alias(c) if c in columns else F.col(c) for c in CLEAN_COLUMNS])
 
 
-def clean_columns(merged: DataFrame, region_names: list[tuple[int, str]], params: RunParams = RunParams()) -> DataFrame:
+def clean_columns(
+    merged: DataFrame, region_names: list[tuple[int, str]], params: RunParams = RunParams(), tasks: int | None = None
+) -> DataFrame:
     """Apply every per-column rule; one output row per merged row, nothing removed.
 
     Strip all text; names (placeholders to ``Unknown``); turnaround to whole days; the three dates
     by the ordered format list; title case for free text; region snapped to the valid list;
-    phone to the international layout; branch only stripped.
+    phone to the international layout; branch only stripped. ``tasks`` deals the rows to so many
+    tasks first.
     """
     # Written out, so each text is scored once and the join is picked by the map's true size.
     regions = cut_lineage(
@@ -60,6 +63,7 @@ def clean_columns(merged: DataFrame, region_names: list[tuple[int, str]], params
         return strip_text(c)
 
     # Null-safe equality: NULL region texts map to Unknown through the same map row.
+    merged = merged.repartition(tasks) if tasks else merged
     joined = merged.join(regions, merged["region"].eqNullSafe(regions["_rawRegion"]), "left")
     return joined.select(*PROVENANCE, *[rule(c).alias(c) for c in CLEAN_COLUMNS])
 

@@ -64,7 +64,7 @@ class Refresh:
     @cached_property
     def cleaned_rows(self) -> DataFrame:
         """Every merged row cleaned, before equal rows are removed."""
-        return cleaning.clean_columns(self.merged, self.region_names, self.params)
+        return cleaning.clean_columns(self.merged, self.region_names, self.params, self.inputs.cleaning_tasks)
 
     @cached_property
     def clean(self) -> DataFrame:

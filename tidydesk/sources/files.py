@@ -23,6 +23,12 @@ def version(spark: SparkSession, pattern: str) -> str:
     return ";".join(sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
+    files, place = _open(spark, path)
+    return files.getContentSummary(place).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, place = _open(spark, path)
     stream = files.open(place)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidydesk.sources import files
 from tidydesk.schemas import (
     CLIENT_MASTER_SCHEMA,
     REGION_NAMES_SCHEMA,
@@ -21,6 +22,10 @@ from tidydesk.schemas import (
 )
 
 
+# Parquet's usual size of a row group, the smallest part of a file that a task reads.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -48,12 +53,17 @@ def read_region_names(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The job's input DataFrames."""
+    """The job's input DataFrames.
+
+    ``cleaning_tasks`` is the number of tasks that ticket rows are dealt to before they are cleaned;
+    None leaves them in the tasks that read them.
+    """
 
     ticket_rows: DataFrame
     workbook_sheets: DataFrame
     client_master: DataFrame
     region_names: DataFrame
+    cleaning_tasks: int | None = None
 
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -62,7 +72,12 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     def p(name: str) -> str:
         return os.path.join(folder, f"{name}.parquet")
 
+    # A small file is one row group, which a single task reads. Cleaning takes far longer than
+    # dealing out so few rows; large inputs have row groups for every core and are not shuffled.
+    cores = spark.sparkContext.defaultParallelism
+    small = files.size(spark, p("ticket_rows")) < cores * ROW_GROUP_BYTES
     return Inputs(
+        cleaning_tasks=cores if small else None,
         ticket_rows=read_ticket_rows(spark, p("ticket_rows")),
         workbook_sheets=read_workbook_sheets(spark, p("workbook_sheets")),
         client_master=read_client_master(spark, p("client_master")),
