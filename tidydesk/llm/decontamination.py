@@ -33,7 +33,7 @@ WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 
 @dataclass(frozen=True)
 class Search:
-    """Settings: items under ``min_words`` words are searched for without edits."""
+    """Settings: items under ``min_words`` words are searched for by their halves, not by embedding."""
 
     similarity: float = 0.8
     min_words: int = 8
@@ -102,7 +102,11 @@ class ItemIndex:
         self.ids = [i for i, _ in kept + short]
         self.words = [[self.codes.setdefault(w, len(self.codes) + 1) for w in words] for _, words in kept]
         self.bags = [set(words) for words in self.words]
-        self.exact = self._tree([[self.codes.setdefault(w, len(self.codes) + 1) for w in words] for _, words in short])
+        self.short = [[self.codes.setdefault(w, len(self.codes) + 1) for w in words] for _, words in short]
+        self.exact = self._tree(self.short)
+        # An edit leaves one half of a short item as it is.
+        self.halves = [(n, at, words[at:stop]) for n, words in enumerate(self.short) if search.allowed(len(words)) for at, stop in ((0, len(words) // 2), (len(words) // 2, len(words)))]
+        self.half = self._tree([words for _, _, words in self.halves])
         holders = np.bincount(np.array([w for words in self.words for w in set(words)], np.int64), minlength=len(self.codes) + 1)
         self.rare = (holders > 0) & (holders <= max(2, len(self.words) // 50))
         by_class: dict[tuple[int, int], list[int]] = {}
@@ -112,7 +116,7 @@ class ItemIndex:
         self.classes = [self._size_class(members) for _, members in sorted(by_class.items())]
 
     def _tree(self, short: list[list[int]]) -> list[tuple[np.ndarray, dict[int, list[int]]]]:
-        """For each number of words, the sorted keys (place of the words before, last word) and the items that end at each place."""
+        """For each number of words, the sorted keys (place of the words before, last word) and the word lists that end at each place."""
         levels, at = [], dict.fromkeys(range(len(short)), 0)
         while at:
             depth = len(levels)
@@ -121,22 +125,22 @@ class ItemIndex:
             at = {n: int(np.searchsorted(keys, key)) for n, key in step.items()}
             ended: dict[int, list[int]] = {}
             for n in [n for n in at if len(short[n]) == depth + 1]:
-                ended.setdefault(at.pop(n), []).append(len(self.words) + n)
+                ended.setdefault(at.pop(n), []).append(n)
             levels.append((keys, ended))
         return levels
 
-    def _exact_places(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(text number, item number, start, number of words) of each short item's first place in each text."""
+    def _places(self, tree: list[tuple[np.ndarray, dict[int, list[int]]]], words: np.ndarray, ends: np.ndarray, every: bool) -> Iterator[tuple[int, int, int, int]]:
+        """(text number, list number, start, number of words) of each word list's first place in each text, or of every place."""
         starts = np.arange(int(ends[-1]) if len(ends) else 0)
         at = np.zeros(len(starts), np.int64)
-        for depth, (keys, ended) in enumerate(self.exact):
+        for depth, (keys, ended) in enumerate(tree):
             key = at * (len(self.codes) + 1) + words[starts + depth]
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             same = keys[at] == key
             starts, at = starts[same], at[same]
             hit = np.flatnonzero(np.isin(at, list(ended)))
             texts = np.searchsorted(ends, starts[hit], "right")
-            _, first = np.unique(texts * len(keys) + at[hit], return_index=True)
+            first = np.arange(len(hit)) if every else np.unique(texts * len(keys) + at[hit], return_index=True)[1]
             for i in first.tolist():
                 for n in ended[int(at[hit[i]])]:
                     yield int(texts[i]), n, int(starts[hit[i]]), depth + 1
@@ -187,9 +191,17 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         longest = max((c.window for c in self.classes), default=0)
         padded = np.append(codes, np.zeros(max(longest, len(self.exact)), np.int64))
-        for text, n, start, length in self._exact_places(padded, ends):
+        for text, n, start, length in self._places(self.exact, padded, ends, every=False):
             first = start - (int(ends[text]) - len(parts[text]))
-            best[text, n] = first, first + length, 0
+            best[text, len(self.words) + n] = first, first + length, 0
+        for text, piece, at, _ in self._places(self.half, padded, ends, every=True):
+            n, offset, _ = self.halves[piece]
+            item, allowed, key = self.short[n], self.search.allowed(len(self.short[n])), (text, len(self.words) + n)
+            begin, end, start = int(ends[text]) - len(parts[text]), int(ends[text]) - len(between), at - offset
+            first = max(begin, start - allowed)
+            distance, last = edit_distance_within(item, codes[first : min(end, start + len(item) + allowed)].tolist())
+            if distance <= allowed and (key not in best or distance < best[key][2]):
+                best[key] = max(start, begin) - begin, first - begin + last, distance
         rare = np.append(0, np.cumsum(self.rare[padded], dtype=np.int32))
         for c in self.classes:
             other = np.append(0, np.cumsum(~c.known[padded], dtype=np.int32))
@@ -231,7 +243,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, search: Sea
     schema = "doc_id long, item_id long, first_word int, end_word int, distance int"
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
-    block = F.pmod(F.coalesce(F.col("item_id").cast("long"), F.lit(0)), F.lit(blocks))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = spark.createDataFrame([], schema)
     for b in range(blocks):
         items = [tuple(r) for r in benchmark.where(block == b).select("item_id", "text").distinct().collect()]

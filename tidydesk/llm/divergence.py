@@ -31,7 +31,7 @@ PASS_TERMS = 1_000_000
 KEPT_TERMS = 300_000
 KEPT_SLOTS = 8_000_000
 #: Cells (slots times sources) of one block in which sources are compared.
-BLOCK_CELLS = 1_000_000
+BLOCK_CELLS = 50_000
 
 # A term is a run of ASCII letters and characters beyond ASCII. In UTF-8 these are the bytes from 128 on.
 _TERM_BYTES = bytes(b if b >= 128 or chr(b) in string.ascii_lowercase else b + 32 if chr(b) in string.ascii_uppercase else 32 for b in range(256))

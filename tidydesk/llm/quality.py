@@ -151,5 +151,5 @@ def ablations(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 def filter_documents(documents: DataFrame, policy: Policy) -> DataFrame:
     """The rows of ``documents`` that pass ``policy``, all their columns unchanged."""
-    whole = documents.select(F.col("doc_id"), F.col("text"), F.struct(*documents.columns).alias("_row"))
+    whole = documents.select(F.col("doc_id"), F.col("text"), F.struct("*").alias("_row"))
     return build_ledger(whole, "_row").where(passes(policy)).select("_row.*")
