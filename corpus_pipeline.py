@@ -7,6 +7,8 @@ text that they decode to.
 
 from __future__ import annotations
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,12 @@ from tidydesk.llm.bpe import word_bpe
 from tidydesk.llm.common import read_table, saved
 from tidydesk.llm.corpus import tokenizer_path
 
+log = logging.getLogger("tidydesk.corpus")
+
+#: A short benchmark item is ordinary language if so many documents, and this share of all, hold it.
+ORDINARY_DOCUMENTS = 3
+ORDINARY_SHARE = 0.01
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail a quality rule."""
@@ -23,33 +31,53 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates, and documents without doc_id."""
-    classes = simhash.near_duplicates(docs, width=3, max_distance=2)
-    return docs.join(classes.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own. So of repeated rows one stays, and of two texts
+    under one doc_id each is judged by itself. Rows without doc_id stay only if their whole group
+    has none. Null texts count as empty; an empty table stays empty.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.struct("*").alias("document")), "numbered")
+    classes = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), width=3, max_distance=2)
+    members = rows.select("row", "doc_id").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    return rows.join(saved(first.select("first.row"), "kept"), "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = decontamination.find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a benchmark item.
+
+    A short item that many documents hold is ordinary language. It is logged, and its documents
+    stay. Null texts hold no item; without documents or items nothing is dropped.
+    """
+    # The digest stands for a row, so a clean text is not dropped for another one with its doc_id.
+    row = F.xxhash64("doc_id", "text")
+    leaks = saved(decontamination.find_benchmark_items(docs.select(row.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")), "leaks")
+    items = leaks.groupBy("item_id").agg(F.count("*").alias("holders"), F.max(F.col("end_word") - F.col("first_word")).alias("words"))
+    many = F.greatest(F.lit(ORDINARY_DOCUMENTS), F.lit(ORDINARY_SHARE * docs.count()))
+    ordinary = saved(items.where((F.col("words") < decontamination.Search().min_words) & (F.col("holders") >= many)), "ordinary-items")
+    log.info("benchmark items that are ordinary language: %s", ordinary.count())
+    found = saved(leaks.join(ordinary, "item_id", "left_anti").select(F.col("doc_id").alias("row")).distinct(), "leaking")
+    return docs.select(row.alias("row"), F.struct("*").alias("document")).join(found, "row", "left_anti").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data by its kind in brackets; a table's n_chars follows the new text."""
-    model = spark.sparkContext.broadcast(entities.train_field())
-    place = docs.columns.index("text")
+    """Replaces personal data by its kind in brackets; a table's n_chars follows the new text. Null texts stay null."""
+    model, names = spark.sparkContext.broadcast(entities.train_field()), docs.columns
 
     def run(batches):
         for batch in batches:
-            texts = [t and entities.mask(t, entities.find_spans(t, model.value)[1]) for t in batch["text"].to_pylist()]
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
+            texts = [t and entities.mask(t, entities.find_spans(t, model.value)[1]) for t in batch[names.index("text")].to_pylist()]
+            new = {"text": texts, "n_chars": [t if t is None else len(t) for t in texts]}
+            columns = [pa.array(new[name], batch[i].type) if name in new else batch[i] for i, name in enumerate(names)]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    masked = docs.mapInArrow(run, docs.schema)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+    # Numbered names, because mapInArrow looks up columns by name and fails at one with a dot.
+    return docs.toDF(*[f"c{i}" for i in range(len(names))]).mapInArrow(run, docs.schema)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Returns doc_id, tokens and the text they decode to."""
+    """Returns doc_id, tokens and the text they decode to, one row per document; a null text has no tokens."""
     path = tokenizer_path("word_bpe_49k.json")
 
     def run(batches):
