@@ -16,9 +16,11 @@ def test_suffix_array_equals_sorting():
         assert repeats.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:]), text
 
 
-@pytest.mark.parametrize("together", [0, 2000])
-def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, together):
+@pytest.mark.parametrize(("together", "part_bytes"), [(0, 400), (2000, 400), (2000, 4_000_000)])
+def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, together, part_bytes):
     monkeypatch.setattr(repeats, "SORTED_TOGETHER", together)
+    monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 1000)
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 9)))
     passages = [" ".join(word() for _ in range(rng.randint(8, 40))) for _ in range(6)]
@@ -38,6 +40,29 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, together):
         assert repeats.without(text, found[i]["spans"]) == bytes(b for at, b in enumerate(data) if at not in gone), i
 
 
+def test_pieces_around_an_anchor_equal_a_plain_search():
+    rng = random.Random(4)
+    for _ in range(400):
+        pieces = []
+        for _ in range(rng.randint(1, 7)):
+            before = bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 6)))
+            after = bytes(rng.choice(b"ab") for _ in range(rng.randint(max(0, 6 - len(before)), 12)))
+            pieces.append((len(before), before + b"#!" + after))
+        docs = [rng.randrange(5) for _ in pieces]
+        holders = [(text[i : i + 8], doc) for (_, text), doc in zip(pieces, docs, strict=True) for i in range(len(text) - 7)]
+        expected = [[i for i in range(len(text) - 7) if b"#!" in text[i : i + 8] and any(s == text[i : i + 8] and d < doc for s, d in holders)]
+                    for (_, text), doc in zip(pieces, docs, strict=True)]
+        found = repeats.repeated_starts(pieces, docs, 8)
+        assert [[i for i in own if b"#!" in text[i : i + 8]] for own, (_, text) in zip(found, pieces, strict=True)] == expected
+
+
+def test_tables_without_texts_or_rows(spark):
+    schema = "doc_id long, text string, `a.b` int"
+    assert repeats.find_repeats(spark.createDataFrame([], schema)).collect() == []
+    found = repeats.find_repeats(spark.createDataFrame([(1, None, 1), (1, None, 2), (None, "", 3)], schema)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["spans"]) for r in found if r["doc_id"]) == [(1, None, []), (1, None, [])] and len(found) == 3
+
+
 def test_anchors_equal_a_plain_search():
     rng = random.Random(3)
     for size in (50, 51, 79, 80, 81, 400):

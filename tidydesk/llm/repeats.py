@@ -1,18 +1,21 @@
 """Removes passages that an earlier document already has, found with suffix arrays.
 
 Only strings that two documents share can be repeated. Every string of LENGTH bytes holds an anchor:
-the short string in it whose hash is smallest. So the documents' anchors are compared first, and only
-the surroundings of shared ones go on. Surroundings with one anchor are then sorted together in a
-suffix array, where equal strings lie side by side, and each learns the first document that has it.
+the short string in it whose hash is smallest. So the documents' anchors are compared first, packed by
+part of the corpus and range of hashes, and only the surroundings of shared ones go on. Equal
+surroundings are settled at once. Different ones with the same anchor are cut to what they have in
+common with another and sorted together in a suffix array, where equal strings lie side by side.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,13 @@ from tidydesk.llm.common import saved
 #: Bytes of a repeated string, and of an anchor in it.
 LENGTH = 50
 ANCHOR = 20
-#: Different surroundings of one anchor that are sorted in one task; more are compared string by string.
+#: Surroundings of one anchor that are sorted in one task; more are compared string by string.
 SORTED_TOGETHER = 2000
+#: Bytes of text in a part, and those whose anchors are compared in one group.
+PART_BYTES = 4_000_000
+RANGE_BYTES = 32_000_000
+#: Rows handed to Spark at once.
+BATCH_ROWS = 20_000
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -151,12 +159,121 @@ def earliest(pieces: list[bytes], firsts: list[int], length: int) -> list[list[i
     return out
 
 
-def _map(df: DataFrame, schema: str, types: list[tuple[str, pa.DataType]], rows_of) -> DataFrame:
+def _common(a: bytes, b: bytes, order: str) -> int:
+    """How many bytes ``a`` and ``b`` share from their start (``little``) or up to their end (``big``)."""
+    n = min(len(a), len(b))
+    a, b = (a[:n], b[:n]) if order == "little" else (a[len(a) - n :], b[len(b) - n :])
+    different = int.from_bytes(a, order) ^ int.from_bytes(b, order)
+    return ((different & -different).bit_length() - 1) // 8 if different else n
+
+
+def _reach(sides: list[bytes], order: str) -> list[int]:
+    """For each of at least two strings, how much it has in common with the one most like it."""
+    by_text = sorted(range(len(sides)), key=(lambda i: sides[i]) if order == "little" else (lambda i: sides[i][::-1]))
+    shared = [0, *(_common(sides[i], sides[j], order) for i, j in zip(by_text, by_text[1:])), 0]
+    reach = [0] * len(sides)
+    for place, i in enumerate(by_text):
+        reach[i] = max(shared[place], shared[place + 1])
+    return reach
+
+
+def repeated_starts(pieces: list[tuple[int, bytes]], docs: list[int], length: int) -> list[list[int]]:
+    """For each piece of text around one anchor, the starts of its strings that a smaller document has.
+
+    A piece is the anchor's place in it and its bytes, and ``docs`` has the document of each piece.
+    """
+    first: dict[tuple[int, bytes], int] = {}
+    for piece, doc in zip(pieces, docs, strict=True):
+        first[piece] = min(doc, first.get(piece, doc))
+    starts: dict[tuple[int, bytes], list[int]] = {}
+    if len(first) > 1:
+        different = list(first)
+        left = _reach([text[:at] for at, text in different], "big")
+        right = _reach([text[at:] for at, text in different], "little")
+        cut = [(piece, piece[0] - before, piece[1][piece[0] - before : piece[0] + after])
+               for piece, before, after in zip(different, left, right, strict=True) if before + after >= length]
+        firsts: dict[bytes, int] = {}
+        for piece, _, text in cut:
+            firsts[text] = min(first[piece], firsts.get(text, first[piece]))
+        texts = list(firsts)
+        if len(texts) > 1:
+            lowest = dict(zip(texts, earliest(texts, list(firsts.values()), length), strict=True))
+        else:
+            lowest = {text: [doc] * (len(text) - length + 1) for text, doc in firsts.items()}
+        for piece, start, text in cut:
+            starts[piece] = [start + i for i, doc in enumerate(lowest[text]) if doc < first[piece]]
+    return [list(range(len(piece[1]) - length + 1)) if doc > first[piece] else starts.get(piece, []) for piece, doc in zip(pieces, docs, strict=True)]
+
+
+def _spans(starts: list[int], length: int) -> list[dict[str, int]]:
+    """The byte ranges that strings at these starts cover, joined where they touch."""
+    spans: list[dict[str, int]] = []
+    for start in sorted(starts):
+        if spans and start <= spans[-1]["stop"]:
+            spans[-1]["stop"] = start + length
+        else:
+            spans.append({"start": start, "stop": start + length})
+    return spans
+
+
+LONG, BINARY = pa.int64(), pa.binary()
+SPANS = pa.list_(pa.struct([("start", LONG), ("stop", LONG)]))
+SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
+
+
+def _in_parts(documents: DataFrame, length: int, ranges: int) -> DataFrame:
+    """Rows of documents, numbered and in parts, and rows with the anchors of a part in one range of hashes.
+
+    An anchor is listed once for a part, and twice if two documents there have it.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([out for row in batch.to_pylist() for out in rows_of(row)], schema=pa.schema(types))
+        part = row = TaskContext.get().partitionId() << 33
+        size, found = 0, []
+
+        def listed() -> pa.RecordBatch:
+            every, times = np.unique(np.concatenate(found), return_counts=True)
+            every = np.repeat(every, np.minimum(times, 2))
+            of_range = (every.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            order = np.argsort(of_range, kind="stable")
+            numbers, begins = np.unique(of_range[order], return_index=True)
+            packed = [a.tobytes() for a in np.split(every[order], begins[1:])] if len(every) else []
+            none = pa.nulls(len(numbers))
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part] * len(numbers), LONG), "row": none.cast(LONG), "doc_id": none.cast(LONG), "text": none.cast(pa.string()),
+                "range": pa.array(numbers.astype(np.int64)), "anchors": pa.array(packed, BINARY)})
 
-    return df.mapInArrow(run, schema)
+        for batch in batches:
+            parts = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
+                if doc_id is not None:
+                    found.append(np.unique(anchors(data, length)[1]))
+                parts.append(part)
+                size += len(data)
+                if size >= PART_BYTES:
+                    if found:
+                        yield listed()
+                    size, found, part = 0, [], part + 1
+            none = pa.nulls(len(parts))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(parts, LONG), "row": pa.array(range(row, row + len(parts)), LONG), "doc_id": batch["doc_id"], "text": batch["text"],
+                "range": none.cast(LONG), "anchors": none.cast(BINARY)})
+            row += len(parts)
+        if found:
+            yield listed()
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(run, "part long, row long, doc_id long, text string, range long, anchors binary")
+
+
+def _shared(listed: pa.Table) -> pa.Table:
+    """Of one range of hashes, the anchors in each part that two documents have."""
+    lists = [np.frombuffer(a, np.int64) for a in listed["anchors"].to_pylist()]
+    every, times = np.unique(np.concatenate(lists), return_counts=True)
+    often = every[times > 1]
+    kept = [np.unique(own[np.isin(own, often)]).tobytes() for own in lists]
+    return pa.table({"of_part": listed["part"], "anchors": pa.array(kept, BINARY)})
 
 
 def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -165,57 +282,90 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     Earlier means a smaller doc_id. Null texts and texts under ``length`` bytes have no spans, nor do
     rows without doc_id, whose strings count for no other row either. Other columns are ignored.
     """
-    rows = saved(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"), "rows")
-    named = rows.where("doc_id is not null and text is not null").select("row", "doc_id", F.encode("text", "UTF-8").alias("bytes"))
-    long, binary, array = pa.int64(), pa.binary(), pa.list_(pa.int64())
-
-    def places(row: dict) -> list[dict]:
-        return [{"row": row["row"], "doc_id": row["doc_id"], "at": a, "anchor": h} for a, h in zip(*(x.tolist() for x in anchors(row["bytes"], length)), strict=True)]
-
-    found = _map(named, "row long, doc_id long, at long, anchor long", [("row", long), ("doc_id", long), ("at", long), ("anchor", long)], places)
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    marked = found.join(shared, "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "anchor")).alias("marks"))
-
-    def surroundings(row: dict) -> list[dict]:
-        text, reach = row["bytes"], length - ANCHOR
-        return [{"row": row["row"], "doc_id": row["doc_id"], "anchor": m["anchor"], "start": max(0, m["at"] - reach),
-                 "piece": text[max(0, m["at"] - reach) : m["at"] + length]} for m in row["marks"]]
-
-    types = [("row", long), ("doc_id", long), ("anchor", long), ("start", long), ("piece", binary)]
-    around = saved(_map(named.join(marked, "row"), "row long, doc_id long, anchor long, start long, piece binary", types, surroundings), "surroundings")
-    pieces = around.groupBy("anchor", "piece").agg(F.min("doc_id").alias("first"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = saved(_in_parts(documents, length, size // RANGE_BYTES + 1), "parts")
+    rows = parts.where("row is not null").select("part", "row", "doc_id", "text")
+    shared = parts.where("range is not null").select("part", "range", "anchors").groupBy("range").applyInArrow(_shared, "of_part long, anchors binary")
+
+    def surroundings(texts: pa.Table, known: pa.Table) -> pa.Table:
+        """Settles pieces that a smaller document of the part has, and passes on the others."""
+        often = np.frombuffer(b"".join(known["anchors"].to_pylist()), np.int64)
+        settled: dict[int, list[int]] = defaultdict(list)
+        open_pieces: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
+        documents_in_order = sorted(zip(texts["doc_id"].to_pylist(), texts["row"].to_pylist(), range(len(texts)), strict=True))
+        number, reach = {}, length - ANCHOR
+        for doc_id, row, i in documents_in_order:
+            number[row] = doc_id
+            text = texts["text"][i].as_buffer().to_pybytes()
+            places, hashes = anchors(text, length)
+            chosen = np.isin(hashes, often)
+            for at, anchor in zip(places[chosen].tolist(), hashes[chosen].tolist(), strict=True):
+                start = max(0, at - reach)
+                piece = text[start : at + length]
+                holders = open_pieces.setdefault((anchor, at - start, piece), [])
+                if holders and number[holders[0][0]] < doc_id:
+                    settled[row] += range(start, start + len(piece) - length + 1)
+                else:
+                    holders.append((row, start))
+        going = [(*key, *holder) for key, holders in open_pieces.items() for holder in holders]
+        anchor, lead, piece, row, start = zip(*going, strict=True) if going else [()] * 5
+        done, more = [None] * len(settled), [None] * len(going)
+        return pa.table({
+            "anchor": pa.array([*done, *anchor], LONG), "lead": pa.array([*done, *lead], LONG), "piece": pa.array([*done, *piece], BINARY),
+            "doc_id": pa.array([*done, *(number[r] for r in row)], LONG), "row": pa.array([*settled, *row], LONG),
+            "start": pa.array([*done, *start], LONG), "spans": pa.array([*(_spans(s, length) for s in settled.values()), *more], SPANS)})
+
+    named = rows.where("doc_id is not null and text is not null")
+    around = saved(named.groupBy("part").cogroup(shared.groupBy("of_part")).applyInArrow(
+        surroundings, f"anchor long, lead long, piece binary, doc_id long, row long, start long, spans {SPANS_TYPE}"), "surroundings")
+    pieces = around.where("anchor is not null").drop("spans")
     sizes = pieces.groupBy("anchor").count()
     crowded = saved(sizes.where(F.col("count") > SORTED_TOGETHER).select("anchor"), "crowded")
 
-    def sort_group(group: pa.Table) -> pa.Table:
-        firsts = earliest(group["piece"].to_pylist(), group["first"].to_pylist(), length)
-        return pa.table({"anchor": group["anchor"], "piece": group["piece"], "firsts": pa.array(firsts, array)})
-
-    schema = "anchor long, piece binary, firsts array<bigint>"
-    ordered = pieces.join(crowded, "anchor", "left_anti").groupBy("anchor").applyInArrow(sort_group, schema)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reads the pieces in order of their anchors, which may go on in the next batch."""
+        each = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        out: list[tuple[int, list[dict]]] = []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"row": pa.array([r for r, _ in out], LONG), "spans": pa.array([s for _, s in out], SPANS)})
+
+        for _, same in groupby(each, lambda row: row[0]):
+            _, lead, piece, doc_id, row, start = zip(*same, strict=True)
+            for r, s, found in zip(row, start, repeated_starts(list(zip(lead, piece, strict=True)), doc_id, length), strict=True):
+                if found:
+                    out.append((r, _spans([s + i for i in found], length)))
+            if len(out) >= BATCH_ROWS:
+                yield batch()
+                out.clear()
+        yield batch()
+
+    sorted_together = pieces.join(crowded, "anchor", "left_anti").select("anchor", "lead", "piece", "doc_id", "row", "start")
+    ordered = sorted_together.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"row long, spans {SPANS_TYPE}")
     strings = pieces.join(crowded, "anchor", "left_semi").select(
-        "anchor", "piece", "first", F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("piece") - length + 1), lambda i: F.substring("piece", i, length)))
+        "doc_id", "row", "start", F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("piece") - length + 1), lambda i: F.substring("piece", i, length)))
     )
-    lowest = strings.groupBy("anchor", "col").agg(F.min("first").alias("lowest"))
-    compared = strings.join(lowest, ["anchor", "col"]).groupBy("anchor", "piece").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "lowest"))), lambda x: x["lowest"]).alias("firsts")
-    )
-    known = around.join(ordered.unionByName(compared), ["anchor", "piece"])
-    starts = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), lambda i: i.isNotNull())
-    covered = known.select("row", F.explode(starts).alias("start")).groupBy("row").agg(F.array_sort(F.collect_set("start")).alias("starts"))
-
-    def merge(row: dict) -> list[dict]:
-        spans: list[dict] = []
-        for start in row["starts"] or ():
-            if spans and start <= spans[-1]["stop"]:
-                spans[-1]["stop"] = start + length
-            else:
-                spans.append({"start": start, "stop": start + length})
-        return [{"doc_id": row["doc_id"], "text": row["text"], "spans": spans}]
-
-    span = pa.list_(pa.struct([("start", long), ("stop", long)]))
-    out = "doc_id long, text string, spans array<struct<start: bigint, stop: bigint>>"
-    return _map(rows.join(covered, "row", "left"), out, [("doc_id", long), ("text", pa.string()), ("spans", span)], merge)
+    lowest = strings.groupBy("col").agg(F.min("doc_id").alias("lowest"))
+    place = F.col("start") + F.col("pos")
+    compared = strings.join(lowest, "col").where("lowest < doc_id").select(
+        "row", F.array(F.struct(place.alias("start"), (place + length).alias("stop"))).alias("spans"))
+    settled = around.where("anchor is null").select("row", "spans")
+    covered = settled.unionByName(ordered).unionByName(compared).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("found"))
+
+    def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for found in batch["found"].to_pylist():
+                own: list[dict[str, int]] = []
+                for span in sorted(found or (), key=lambda s: s["start"]):
+                    if own and span["start"] <= own[-1]["stop"]:
+                        own[-1]["stop"] = max(own[-1]["stop"], span["stop"])
+                    else:
+                        own.append(span)
+                spans.append(own)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": batch["text"], "spans": pa.array(spans, SPANS)})
+
+    return rows.join(covered, "row", "left").select("doc_id", "text", "found").mapInArrow(join_spans, f"doc_id long, text string, spans {SPANS_TYPE}")
 
 
 def without(text: str | None, spans: list[dict]) -> bytes:
