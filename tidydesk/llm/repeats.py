@@ -267,12 +267,19 @@ def _in_parts(documents: DataFrame, length: int, ranges: int) -> DataFrame:
     return texts.mapInArrow(run, "part long, row long, doc_id long, text string, range long, anchors binary")
 
 
+def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which values are in ``chosen``, a sorted array; it is not sorted anew for each call, as numpy's isin would."""
+    if not len(chosen):
+        return np.zeros(len(values), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
+
+
 def _shared(listed: pa.Table) -> pa.Table:
     """Of one range of hashes, the anchors in each part that two documents have."""
     lists = [np.frombuffer(a, np.int64) for a in listed["anchors"].to_pylist()]
     every, times = np.unique(np.concatenate(lists), return_counts=True)
     often = every[times > 1]
-    kept = [np.unique(own[np.isin(own, often)]).tobytes() for own in lists]
+    kept = [np.unique(own[_among(own, often)]).tobytes() for own in lists]
     return pa.table({"of_part": listed["part"], "anchors": pa.array(kept, BINARY)})
 
 
@@ -289,7 +296,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def surroundings(texts: pa.Table, known: pa.Table) -> pa.Table:
         """Settles pieces that a smaller document of the part has, and passes on the others."""
-        often = np.frombuffer(b"".join(known["anchors"].to_pylist()), np.int64)
+        often = np.unique(np.frombuffer(b"".join(known["anchors"].to_pylist()), np.int64))
         settled: dict[int, list[int]] = defaultdict(list)
         open_pieces: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
         documents_in_order = sorted(zip(texts["doc_id"].to_pylist(), texts["row"].to_pylist(), range(len(texts)), strict=True))
@@ -298,7 +305,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             number[row] = doc_id
             text = texts["text"][i].as_buffer().to_pybytes()
             places, hashes = anchors(text, length)
-            chosen = np.isin(hashes, often)
+            chosen = _among(hashes, often)
             for at, anchor in zip(places[chosen].tolist(), hashes[chosen].tolist(), strict=True):
                 start = max(0, at - reach)
                 piece = text[start : at + length]
