@@ -2,13 +2,14 @@
 
 Only strings that two documents share can be repeated. Every string of LENGTH bytes holds an anchor:
 the short string in it whose hash is smallest. So the documents' anchors are compared first, packed by
-part of the corpus and range of hashes, and only the surroundings of shared ones go on. Equal
+part of the corpus and range of hashes, and only the surroundings of shared ones go on. Copies of whole texts and equal
 surroundings are settled at once. Different ones with the same anchor are cut to what they have in
 common with another and sorted together in a suffix array, where equal strings lie side by side.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
@@ -221,6 +222,16 @@ SPANS = pa.list_(pa.struct([("start", LONG), ("stop", LONG)]))
 SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
 
 
+def _packed(text: bytes) -> bytes:
+    """A text for the way between tasks: its length and its compressed bytes."""
+    return len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    size = int.from_bytes(packed[:8], "little")
+    return pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b""
+
+
 def _in_parts(documents: DataFrame, length: int, ranges: int) -> DataFrame:
     """Rows of documents, numbered and in parts, and rows with the anchors of a part in one range of hashes.
 
@@ -240,16 +251,18 @@ def _in_parts(documents: DataFrame, length: int, ranges: int) -> DataFrame:
             packed = [a.tobytes() for a in np.split(every[order], begins[1:])] if len(every) else []
             none = pa.nulls(len(numbers))
             return pa.RecordBatch.from_pydict({
-                "part": pa.array([part] * len(numbers), LONG), "row": none.cast(LONG), "doc_id": none.cast(LONG), "text": none.cast(pa.string()),
+                "part": pa.array([part] * len(numbers), LONG), "row": none.cast(LONG), "doc_id": none.cast(LONG), "packed": none.cast(BINARY), "digest": none.cast(BINARY),
                 "range": pa.array(numbers.astype(np.int64)), "anchors": pa.array(packed, BINARY)})
 
         for batch in batches:
-            parts = []
+            parts, packed, digests = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 if doc_id is not None:
                     found.append(np.unique(anchors(data, length)[1]))
                 parts.append(part)
+                packed.append(_packed(data) if text.is_valid else None)
+                digests.append(hashlib.sha256(data).digest() if len(data) >= length and doc_id is not None else None)
                 size += len(data)
                 if size >= PART_BYTES:
                     if found:
@@ -257,14 +270,14 @@ def _in_parts(documents: DataFrame, length: int, ranges: int) -> DataFrame:
                     size, found, part = 0, [], part + 1
             none = pa.nulls(len(parts))
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array(parts, LONG), "row": pa.array(range(row, row + len(parts)), LONG), "doc_id": batch["doc_id"], "text": batch["text"],
-                "range": none.cast(LONG), "anchors": none.cast(BINARY)})
+                "part": pa.array(parts, LONG), "row": pa.array(range(row, row + len(parts)), LONG), "doc_id": batch["doc_id"],
+                "packed": pa.array(packed, BINARY), "digest": pa.array(digests, BINARY), "range": none.cast(LONG), "anchors": none.cast(BINARY)})
             row += len(parts)
         if found:
             yield listed()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(run, "part long, row long, doc_id long, text string, range long, anchors binary")
+    return texts.mapInArrow(run, "part long, row long, doc_id long, packed binary, digest binary, range long, anchors binary")
 
 
 def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -291,19 +304,30 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = saved(_in_parts(documents, length, size // RANGE_BYTES + 1), "parts")
-    rows = parts.where("row is not null").select("part", "row", "doc_id", "text")
+    rows = parts.where("row is not null").select("part", "row", "doc_id", "packed")
     shared = parts.where("range is not null").select("part", "range", "anchors").groupBy("range").applyInArrow(_shared, "of_part long, anchors binary")
+    # Rows whose whole text a smaller document has; grouped without the texts, and told to their parts.
+    digests = parts.where("digest is not null").select("part", "row", "doc_id", "digest")
+    smallest = digests.groupBy("digest").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest")).where("smallest < largest")
+    copies = digests.join(smallest, "digest").where("smallest < doc_id").groupBy("part").agg(F.collect_list("row").alias("copies"))
+    known = shared.withColumn("copies", F.lit(None).cast("array<long>")).unionByName(
+        copies.select(F.col("part").alias("of_part"), F.lit(None).cast("binary").alias("anchors"), "copies"))
 
     def surroundings(texts: pa.Table, known: pa.Table) -> pa.Table:
         """Settles pieces that a smaller document of the part has, and passes on the others."""
-        often = np.unique(np.frombuffer(b"".join(known["anchors"].to_pylist()), np.int64))
+        often = np.unique(np.frombuffer(b"".join(known["anchors"].drop_null().to_pylist()), np.int64))
+        whole: list[tuple[int, list[dict[str, int]]]] = []
         settled: dict[int, list[int]] = defaultdict(list)
         open_pieces: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
         documents_in_order = sorted(zip(texts["doc_id"].to_pylist(), texts["row"].to_pylist(), range(len(texts)), strict=True))
         number, reach = {}, length - ANCHOR
+        copied = {row for rows in known["copies"].drop_null().to_pylist() for row in rows}
         for doc_id, row, i in documents_in_order:
             number[row] = doc_id
-            text = texts["text"][i].as_buffer().to_pybytes()
+            text = _unpacked(texts["packed"][i].as_py())
+            if row in copied:
+                whole.append((row, [{"start": 0, "stop": len(text)}]))
+                continue
             places, hashes = anchors(text, length)
             chosen = _among(hashes, often)
             for at, anchor in zip(places[chosen].tolist(), hashes[chosen].tolist(), strict=True):
@@ -316,14 +340,15 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     holders.append((row, start))
         going = [(*key, *holder) for key, holders in open_pieces.items() for holder in holders]
         anchor, lead, piece, row, start = zip(*going, strict=True) if going else [()] * 5
-        done, more = [None] * len(settled), [None] * len(going)
+        whole += [(row, _spans(starts, length)) for row, starts in settled.items()]
+        done, more = [None] * len(whole), [None] * len(going)
         return pa.table({
             "anchor": pa.array([*done, *anchor], LONG), "lead": pa.array([*done, *lead], LONG), "piece": pa.array([*done, *piece], BINARY),
-            "doc_id": pa.array([*done, *(number[r] for r in row)], LONG), "row": pa.array([*settled, *row], LONG),
-            "start": pa.array([*done, *start], LONG), "spans": pa.array([*(_spans(s, length) for s in settled.values()), *more], SPANS)})
+            "doc_id": pa.array([*done, *(number[r] for r in row)], LONG), "row": pa.array([*(r for r, _ in whole), *row], LONG),
+            "start": pa.array([*done, *start], LONG), "spans": pa.array([*(s for _, s in whole), *more], SPANS)})
 
-    named = rows.where("doc_id is not null and text is not null")
-    around = saved(named.groupBy("part").cogroup(shared.groupBy("of_part")).applyInArrow(
+    named = rows.where("doc_id is not null and packed is not null")
+    around = saved(named.groupBy("part").cogroup(known.groupBy("of_part")).applyInArrow(
         surroundings, f"anchor long, lead long, piece binary, doc_id long, row long, start long, spans {SPANS_TYPE}"), "surroundings")
     pieces = around.where("anchor is not null").drop("spans")
     sizes = pieces.groupBy("anchor").count()
@@ -370,9 +395,10 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     else:
                         own.append(span)
                 spans.append(own)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": batch["text"], "spans": pa.array(spans, SPANS)})
+            texts = [None if p is None else _unpacked(p) for p in batch["packed"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": pa.array(texts, BINARY).cast(pa.string()), "spans": pa.array(spans, SPANS)})
 
-    return rows.join(covered, "row", "left").select("doc_id", "text", "found").mapInArrow(join_spans, f"doc_id long, text string, spans {SPANS_TYPE}")
+    return rows.join(covered, "row", "left").select("doc_id", "packed", "found").mapInArrow(join_spans, f"doc_id long, text string, spans {SPANS_TYPE}")
 
 
 def without(text: str | None, spans: list[dict]) -> bytes:
