@@ -104,7 +104,7 @@ def test_base_scores_and_held_out_gain(documents, rows):
     words = [w or b"" for w in counts]
     keys, times = context_mixing.Coded([w + b"  " for w in words for _ in range(counts[w or None])]).keys()
     mixer, known = context_mixing.Mixer(), context_mixing.Counts(keys, times)
-    score = lambda some: mixer.score(context_mixing.Coded([w + b"  " for w in some]), known, own=0)
+    score = lambda some: mixer.score(context_mixing.Coded([w + b"  " for w in some]), known)
     scrambled = [bytes(shuffled.sample(list(w), len(w))) for w in words]
     assert score(words).sum() > score(scrambled).sum() and normal < 0
     assert (10.0 ** score(words)).sum() <= 1.0001
@@ -131,6 +131,18 @@ def test_held_out_texts_beat_word_counts_and_their_own_shuffled_words(spark):
     assert score > 0.7 * sum(found[i]["score"] for i in others)
 
 
+def test_all_texts_are_scored_with_the_same_counts(documents, rows, monkeypatch):
+    fitted, fit = [], context_mixing._fit
+    monkeypatch.setattr(context_mixing, "_fit", lambda parts: fitted.append(fit(parts)) or fitted[0])
+    monkeypatch.setattr(context_mixing, "PART_BYTES", 3000)
+    found = {r["doc_id"]: r for r in context_mixing.score_documents(documents).collect()}
+    learned = [t for i, t in [*rows, rows[5], (None, "no id here")] if i is None or crc32(str(i).encode()) % 7 != 2]
+    counts = context_mixing.Counts(*context_mixing.Coded([context_mixing.spelled(t) for t in learned]).keys())
+    for i, text in rows:
+        alone = fitted[0].score(context_mixing.Coded([context_mixing.spelled(text)]), counts)
+        assert found[i]["score"] == pytest.approx(alone[0]), i
+
+
 def test_mixer_is_fitted_on_every_text_that_is_learned_from(documents, rows, monkeypatch):
     seen, refine = [], context_mixing.Mixer.refine
     monkeypatch.setattr(context_mixing.Mixer, "refine", lambda self, sums: (seen.append(sums.sum()), refine(self, sums)))

@@ -7,7 +7,8 @@ longest known context picks the weights that combine these predictions, and a la
 by how it turned out before.
 
 The counts are a table keyed by the context's hash, so they grow with the corpus. Each part of the texts is
-joined with the counts of its own contexts. A text that was learned from doesn't count for itself.
+joined with the counts of its own contexts. While the weights are fitted, a text doesn't count for itself.
+Then every text is scored with the same counts.
 """
 
 from __future__ import annotations
@@ -96,6 +97,12 @@ class Counts:
         self.keys = keys[order]
         self.times = np.append(0, np.cumsum(times[order]))
 
+    def with_single(self, coded: Coded) -> Counts:
+        """These counts and those of contexts met once, which a text in ``coded`` that was learned from has itself."""
+        keys, times = coded.keys()
+        new = ~np.isin(keys >> np.uint64(8), self.keys >> np.uint64(8))
+        return Counts(np.concatenate([self.keys, keys[new]]), np.concatenate([np.diff(self.times), times[new]]))
+
     def bits(self, coded: Coded, own: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each bit of a byte: the bits, the bits before them in the byte, and by order how often a 0 and a 1 were met.
 
@@ -176,10 +183,10 @@ class Mixer:
         met = sums.reshape(-1, 2)
         self.refined = (met[:, 1] + 20 * np.tile(_usual(), 256)) / (met.sum(axis=1) + 20)
 
-    def score(self, coded: Coded, counts: Counts, own: int) -> np.ndarray:
-        """log10 of each text's probability, its end included. With ``own`` 0, those of all texts add up to at most 1."""
+    def score(self, coded: Coded, counts: Counts) -> np.ndarray:
+        """log10 of each text's probability, its end included; the probabilities of all texts add up to at most 1."""
         total = np.zeros(int(coded.text.max(initial=-1)) + 1)
-        for bit, node, met in counts.bits(coded, own):
+        for bit, node, met in counts.bits(coded, own=0):
             mixed = self.mix(met)[2]
             one = np.clip((1 / (1 + np.exp(-mixed)) + self.refined[self._place(node, mixed)]) / 2, 1e-6, 1 - 1e-6)
             total += np.bincount(coded.text, np.log10(np.where(bit == 1, one, 1 - one)), len(total))
@@ -252,7 +259,7 @@ def _in_batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _with_counts(parts: DataFrame) -> DataFrame:
     """Adds to each part the counts of its contexts, over all texts that are learned from.
 
-    A context met once tells a text that is learned from only about itself, so it goes to held-out parts alone.
+    A context met once goes to held-out parts alone: a text that is learned from has it itself.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,7 +356,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, coded, counts in _read(batches):
-            scores = mixer.score(coded, counts, own=0 if part["held_out"] else 1)
+            scores = mixer.score(coded, counts if part["held_out"] else counts.with_single(coded))
             bits = -scores / np.log10(2) / np.bincount(coded.text)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array(part["block"], pa.int64()), "place": pa.array(part["place"], pa.int32()), "score": scores, "bits_per_byte": bits})
