@@ -63,7 +63,9 @@ def test_tables_without_texts_or_rows(spark):
     assert sorted((r["doc_id"] or 0, r["text"], r["spans"]) for r in found if r["doc_id"]) == [(1, None, []), (1, None, [])] and len(found) == 3
 
 
-def test_anchors_equal_a_plain_search():
+@pytest.mark.parametrize("block", [7, 60, 500_000])
+def test_anchors_equal_a_plain_search(monkeypatch, block):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
     rng = random.Random(3)
     for size in (50, 51, 79, 80, 81, 400):
         text = bytes(rng.choice(b"abc") for _ in range(size))

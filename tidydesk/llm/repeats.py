@@ -29,7 +29,9 @@ ANCHOR = 20
 SORTED_TOGETHER = 2000
 #: Bytes of text in a part, and those whose anchors are compared in one group.
 PART_BYTES = 4_000_000
-RANGE_BYTES = 32_000_000
+RANGE_BYTES = 16_000_000
+#: Bytes of a long text that are hashed at a time.
+BLOCK_BYTES = 500_000
 #: Rows handed to Spark at once.
 BATCH_ROWS = 20_000
 
@@ -135,6 +137,11 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of every string of ``length`` bytes; equal smallest hashes all count."""
     if len(text) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(text) >= BLOCK_BYTES + length:
+        # Each string starts in one block; an anchor near its end can be found in two.
+        found = [anchors(text[i : i + BLOCK_BYTES + length - 1], length) for i in range(0, len(text) - length + 1, BLOCK_BYTES)]
+        at, first = np.unique(np.concatenate([i * BLOCK_BYTES + at for i, (at, _) in enumerate(found)]), return_index=True)
+        return at, np.concatenate([hashes for _, hashes in found])[first]
     hashes, width = _hashes(text), length - ANCHOR + 1
     edge = np.zeros(width - 1, np.uint64)
     least = np.concatenate([edge, _over_windows(np.minimum, hashes, width), edge])
