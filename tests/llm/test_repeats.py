@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 
-from tidydesk.llm import repeats
+from tidydesk.llm import common, repeats
 
 
 def test_suffix_array_equals_sorting():
@@ -56,6 +57,12 @@ def test_pieces_around_an_anchor_equal_a_plain_search():
         assert [[i for i in own if b"#!" in text[i : i + 8]] for own, (_, text) in zip(found, pieces, strict=True)] == expected
 
 
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        common.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_tables_without_texts_or_rows(spark):
     schema = "doc_id long, text string, `a.b` int"
     assert repeats.find_repeats(spark.createDataFrame([], schema)).collect() == []

@@ -27,10 +27,12 @@ def lower_words(text: str | None) -> list[bytes]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors share, from spark.checkpoint.dir.
 
-    Without that setting the session runs on one machine, and a temporary folder serves.
+    Without that setting a temporary folder serves, but only on one machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidydesk-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
