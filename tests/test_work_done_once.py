@@ -26,3 +26,13 @@ def test_rows_are_dealt_only_where_most_cores_would_idle_and_in_pieces_of_bounde
     assert cleaning_tasks(11 * mb, 1, 8) == 8
     assert cleaning_tasks(1100 * mb, 8, 12) is None
     assert cleaning_tasks(1024 * mb, 1, 64) == 128
+
+
+def test_rejects_need_no_link(run):
+    model = run.lazy_model
+    assert "Join" not in _plan(model.rejects)
+    assert model.rejects.count() == model.resolved.where("customerId IS NULL").count() > 0
+
+
+def test_complaints_shuffle_only_their_own_columns(run):
+    assert "remarks" not in _plan(run.lazy_model.complaints.select("customerId")).split("Relation")[0]
