@@ -36,3 +36,7 @@ def test_rejects_need_no_link(run):
 
 def test_complaints_shuffle_only_their_own_columns(run):
     assert "remarks" not in _plan(run.lazy_model.complaints.select("customerId")).split("Relation")[0]
+
+
+def test_top_types_read_complaints_once(run):
+    assert _plan(reports.approx_monthly_top_types(run.staged)).count("Relation") == 1
