@@ -40,3 +40,8 @@ def test_complaints_shuffle_only_their_own_columns(run):
 
 def test_top_types_read_complaints_once(run):
     assert _plan(reports.approx_monthly_top_types(run.staged)).count("Relation") == 1
+
+
+def test_constrained_tables_are_not_worked_out_again(run):
+    for table in quality.apply_constraints(run.lazy_model.customers, run.lazy_model.complaints):
+        assert "Join" not in _plan(table) and table.count() > 0

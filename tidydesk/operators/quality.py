@@ -13,6 +13,7 @@ from tidydesk.functions.ids import fallback_id
 from tidydesk.functions.text import UNKNOWN
 from tidydesk.params import RunParams
 from tidydesk.schemas import CUSTOMER_COLUMNS, PROVENANCE_ORDER, REQUIRED_COLUMNS
+from tidydesk.sources.storage import cut_lineage
 
 
 class ConstraintViolation(RuntimeError):
@@ -91,9 +92,12 @@ def constrain_complaints(complaints: DataFrame, params: RunParams = RunParams())
 def apply_constraints(
     customers: DataFrame, complaints: DataFrame, params: RunParams = RunParams()
 ) -> tuple[DataFrame, DataFrame]:
-    """Enforce the model rules on tables passed in directly, then check the keys (raises on failure)."""
-    fixed_customers = constrain_customers(customers, params)
-    fixed_complaints = constrain_complaints(complaints, params)
+    """Enforce the model rules on tables passed in directly, then check the keys (raises on failure).
+
+    The tables are written out, so neither the rules nor the checks work them out again.
+    """
+    fixed_customers = cut_lineage(constrain_customers(cut_lineage(customers), params))
+    fixed_complaints = cut_lineage(constrain_complaints(complaints, params))
     enforce_checks(fixed_customers, fixed_complaints)
     return fixed_customers, fixed_complaints
 
