@@ -45,3 +45,11 @@ def test_top_types_read_complaints_once(run):
 def test_constrained_tables_are_not_worked_out_again(run):
     for table in quality.apply_constraints(run.lazy_model.customers, run.lazy_model.complaints):
         assert "Join" not in _plan(table) and table.count() > 0
+
+
+def test_one_pass_also_removes_duplicates_of_a_part_of_the_rows(run):
+    early = F.crc32("_sheet") % 2 == 0
+    both = cleaning.dedupe_rows(run.cleaned_rows, subset=early).where("_subset IS NOT NULL")
+    part = both.select(*[f"_subset.{c}" for c in PROVENANCE], *CLEAN_COLUMNS)
+    alone = cleaning.dedupe_rows(run.cleaned_rows.where(early))
+    assert part.exceptAll(alone).count() == alone.exceptAll(part).count() == 0 < alone.count()
