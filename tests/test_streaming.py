@@ -102,6 +102,14 @@ def test_a_batch_writes_only_its_own_tickets(spark, small_dir, tmp_path):
     assert ingest.tickets.parts.part(99).count() == 0 and ingest.staging().count() == count
 
 
+def test_a_backlog_is_worked_off_in_one_batch(spark, small_dir, tmp_path):
+    deliveries = Deliveries(spark, small_dir, str(tmp_path / "tables"))
+    deliveries.arrive(4)
+    ingest = SheetIngest(spark, deliveries.folder, str(tmp_path / "work"), RunParams(as_of=AS_OF))
+    ingest.run()
+    assert len(ingest.tickets.parts.folders()) == 1
+
+
 def test_sheets_without_turnaround_stop_only_the_reading_of_staging(spark, tmp_path):
     # Invented sheets: the first one lacks a column that the second one has.
     headers = {"Jan": ["NUMBER", "LOG DATE", "RESOLUTION DATE"], "Feb": ["NUMBER", "LOG DATE", "RESOLUTION DATE", "TAT"]}

@@ -41,11 +41,15 @@ TICKET_SCHEMA = T.StructType([*STAGING_SCHEMA.fields, *KEEPER_FIELDS, T.StructFi
 # a sheet delivered late must still be read, so the age limit is set beyond any real delay.
 MAX_FILE_AGE = "36500d"
 
+# Files with deliveries that a batch takes at most. Each batch reads the table of ticket rows, so a
+# backlog is worked off in few large batches.
+FILES_PER_BATCH = 1000
+
 # Gets the tickets that a batch adds to staging, and the batch's number.
 BatchStep = Callable[[DataFrame, int], None]
 
 
-def read_deliveries(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def read_deliveries(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The stream of delivered sheets, oldest files first, none skipped for age."""
     return (
         spark.readStream.schema(WORKBOOK_SHEETS_SCHEMA)
@@ -86,15 +90,18 @@ class SheetIngest:
             kept = sheets.exclude_sheets(rows, self.params.exclude_sheets)
             layouts = cut_lineage(sheets.header_layouts(kept))
             self.checks.write(batch, sheets.check_inputs(kept, layouts))
-            cleaned = cleaning.clean_tickets(sheets.merge_sheets(kept, layouts), region_list(inputs.region_names), self.params)
-            tickets = cut_lineage(keyed_tickets(cleaned))
-            months = [r["_month"] for r in tickets.select("_month").distinct().collect()]
-            added = self.tickets.merge(batch, tickets.sortWithinPartitions("_month"), F.col("_month").isin(months))
+            merged = sheets.merge_sheets(kept, layouts)
+            tickets = keyed_tickets(cleaning.clean_tickets(merged, region_list(inputs.region_names), self.params, inputs.cleaning_tasks))
+            scope = None
+            if self.tickets.parts.folders():
+                tickets = cut_lineage(tickets)
+                scope = F.col("_month").isin([r["_month"] for r in tickets.select("_month").distinct().collect()])
+            added = self.tickets.merge(batch, tickets.sortWithinPartitions("_month"), scope)
         for step in self.steps:
             step(added, batch)
         log.info("batch %s merged; input check so far: %s", batch, self.check_flags())
 
-    def run(self, files_per_trigger: int = 1) -> None:
+    def run(self, files_per_trigger: int = FILES_PER_BATCH) -> None:
         """Process every delivery that is there and not processed yet, then stop."""
         query = (
             read_deliveries(self.spark, self.folder, files_per_trigger)
