@@ -99,6 +99,8 @@ class KeptRows:
         """
         if batch in self.parts.folders():
             return self.parts.part(batch)
+        if not any(known < batch for known in self.parts.folders()):
+            return self.parts.write(batch, rows.withColumns({"_batch": F.lit(batch), "_replaces": F.lit(None)}))
         order = F.struct(*PROVENANCE_ORDER)
         earlier = self.current(before=batch)
         earlier = earlier if scope is None else earlier.where(scope)
@@ -110,4 +112,7 @@ class KeptRows:
         """The rows kept now, or before a batch."""
         rows = self.parts.read(before)
         replaced = rows.where("_replaces IS NOT NULL").select("_key", F.col("_replaces").alias("_batch"))
+        # Most often nothing was replaced; then the rows needn't be shuffled for a join.
+        if replaced.isEmpty():
+            return rows
         return rows.join(replaced, ["_key", "_batch"], "left_anti")
