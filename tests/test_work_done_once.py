@@ -10,6 +10,7 @@ from tidydesk.params import RunParams
 from tidydesk.plans.refresh import Refresh
 from tidydesk.schemas import CLEAN_COLUMNS, PROVENANCE
 from tidydesk.sources.tables import cleaning_tasks, read_inputs
+from tidydesk.streaming.ingest import delivered_rows
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,11 @@ def test_one_pass_also_removes_duplicates_of_a_part_of_the_rows(run):
     part = both.select(*[f"_subset.{c}" for c in PROVENANCE], *CLEAN_COLUMNS)
     alone = cleaning.dedupe_rows(run.cleaned_rows.where(early))
     assert part.exceptAll(alone).count() == alone.exceptAll(part).count() == 0 < alone.count()
+
+
+def test_rows_of_many_delivered_sheets_are_not_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tickets = session.createDataFrame([("made-up.xlsx", "Jan", 1)], "_file string, _sheet string, _row int")
+    plan = delivered_rows(tickets, tickets)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -60,6 +60,15 @@ def read_deliveries(spark: SparkSession, folder: str, files_per_trigger: int = F
     )
 
 
+def delivered_rows(ticket_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ticket rows of the delivered sheets.
+
+    The list of sheets goes to every task, since it is far shorter than the rows. Several steps read
+    these rows, and a join by sheet would shuffle all cells for each of them.
+    """
+    return ticket_rows.join(F.broadcast(deliveries.select("_file", "_sheet").distinct()), ["_file", "_sheet"], "left_semi")
+
+
 def keyed_tickets(cleaned: DataFrame) -> DataFrame:
     """Repaired tickets with the digest of their clean columns and the number of their month (0 without a log date)."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256))
@@ -86,7 +95,7 @@ class SheetIngest:
         else:
             # The inputs are listed anew, since the rows of a new sheet may be in a new file.
             inputs = read_inputs(self.spark, self.folder)
-            rows = inputs.ticket_rows.join(deliveries.select("_file", "_sheet").distinct(), ["_file", "_sheet"], "left_semi")
+            rows = delivered_rows(inputs.ticket_rows, deliveries)
             kept = sheets.exclude_sheets(rows, self.params.exclude_sheets)
             layouts = cut_lineage(sheets.header_layouts(kept))
             self.checks.write(batch, sheets.check_inputs(kept, layouts))
