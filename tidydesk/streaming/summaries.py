@@ -32,7 +32,7 @@ class SummaryRollup:
         self.parts = Parts(spark, f"{work_dir.rstrip('/')}/rollup", ROLLUP_SCHEMA)
 
     def __call__(self, added: DataFrame, batch: int) -> None:
-        resolved = identity.resolve_customer_ids(added.where("_replaces IS NULL"), identity.phone_links(self.client_master), self.params)
+        resolved = identity.identified_tickets(added.where("_replaces IS NULL"), identity.phone_links(self.client_master), self.params)
         complaints = identity.build_complaints(resolved, self.params.as_of)
         self.parts.write(batch, complaints.groupBy(month_start("logDate").alias("month"), "region", "customerId").agg(
             F.count(F.lit(1)).alias("complaints"), F.sum("turnaroundTime").alias("turnaroundDays"),
