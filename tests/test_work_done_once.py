@@ -9,7 +9,7 @@ from tidydesk.operators import cleaning, quality, reports
 from tidydesk.params import RunParams
 from tidydesk.plans.refresh import Refresh
 from tidydesk.schemas import CLEAN_COLUMNS, PROVENANCE
-from tidydesk.sources.tables import cleaning_tasks, read_inputs
+from tidydesk.sources.tables import FIRST_PARTITIONS, cleaning_tasks, raise_partitions, read_inputs
 from tidydesk.streaming.ingest import delivered_rows
 
 
@@ -62,3 +62,13 @@ def test_rows_of_many_delivered_sheets_are_not_shuffled(spark):
     tickets = session.createDataFrame([("made-up.xlsx", "Jan", 1)], "_file string, _sheet string, _row int")
     plan = delivered_rows(tickets, tickets)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_shuffle_partitions_grow_with_the_tickets(spark):
+    session = spark.newSession()
+    first = int(session.conf.get("spark.sql.shuffle.partitions"))
+    raise_partitions(session, 1)
+    assert session.conf.get(FIRST_PARTITIONS, None) is None
+    raise_partitions(session, 8 * 1024 * 1024 * 50 * first)
+    raise_partitions(session, 1)
+    assert int(session.conf.get(FIRST_PARTITIONS)) == 50 * first
