@@ -72,3 +72,27 @@ def test_shuffle_partitions_grow_with_the_tickets(spark):
     raise_partitions(session, 8 * 1024 * 1024 * 50 * first)
     raise_partitions(session, 1)
     assert int(session.conf.get(FIRST_PARTITIONS)) == 50 * first
+
+
+def test_duplicates_are_found_without_sorting_or_shuffling_the_texts(run):
+    assert "Aggregate" not in _plan(cleaning.dedupe_rows(run.cleaned_rows))
+
+
+@pytest.mark.parametrize("limit", [0, cleaning.BROADCAST_GROUPS])
+def test_the_earliest_of_equal_rows_stays_and_nulls_keep_their_column(spark, monkeypatch, limit):
+    monkeypatch.setattr(cleaning, "BROADCAST_GROUPS", limit)
+    # Invented rows; the first one comes twice, and two differ only in which column is empty.
+    rows = [("b.xlsx", 1, "x", None), ("b.xlsx", 1, "x", None), ("a.xlsx", 9, "x", None), ("c.xlsx", 2, None, "x"), ("c.xlsx", 3, None, None)]
+    table = spark.createDataFrame(rows, "_file string, _row int, name string, number string").selectExpr("*", "'Jan' AS _sheet", "0 AS _sheet_pos")
+    kept = cleaning.dedupe_rows(table, ("name", "number"), subset=F.col("_file") != "a.xlsx")
+    found = {(r["_file"], r["_row"], r["name"], r["number"], r["_subset"]["_file"]) for r in kept.collect()}
+    assert found == {("a.xlsx", 9, "x", None, "b.xlsx"), ("c.xlsx", 2, None, "x", "c.xlsx"), ("c.xlsx", 3, None, None, "c.xlsx")}
+    assert kept.count() == 3
+
+
+def test_header_layouts_and_regions_never_make_tickets_shuffle(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cleaned = Refresh(read_inputs(session, small_dir), RunParams()).cleaned_rows
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
