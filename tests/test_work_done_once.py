@@ -96,3 +96,14 @@ def test_header_layouts_and_regions_never_make_tickets_shuffle(spark, small_dir)
     cleaned = Refresh(read_inputs(session, small_dir), RunParams()).cleaned_rows
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_tickets_are_not_shuffled_however_many_have_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made-up tickets, each there twice.
+    rows = session.range(1_200_000).selectExpr("'a.xlsx' AS _file", "'Jan' AS _sheet", "0 AS _sheet_pos", "id AS _row", "string(id % 1100000) AS name")
+    copies = cleaning.dedupe_rows(rows.union(rows), ("name",))
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert copies.agg(F.count("*"), F.sum("_row")).first() == (1_100_000, 1_100_000 * 1_099_999 // 2)
