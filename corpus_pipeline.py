@@ -17,6 +17,7 @@ from tidydesk.llm import decontamination, entities, quality, simhash
 from tidydesk.llm.bpe import word_bpe
 from tidydesk.llm.common import read_table, saved
 from tidydesk.llm.corpus import tokenizer_path
+from tidydesk.operators.cleaning import only_chosen
 
 log = logging.getLogger("tidydesk.corpus")
 
@@ -35,13 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are told apart by a number of their own. So of repeated rows one stays, and of two texts
     under one doc_id each is judged by itself. Rows without doc_id stay only if their whole group
-    has none. Null texts count as empty; an empty table stays empty.
+    has none. Null texts count as empty; an empty table stays empty. One bit a row tells every task
+    which rows stay, so the documents are not shuffled, however many there are.
     """
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.struct("*").alias("document")), "numbered")
-    classes = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), width=3, max_distance=2)
-    members = rows.select("row", "doc_id").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
-    return rows.join(saved(first.select("first.row"), "kept"), "row", "left_semi").select("document.*")
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("_id"), F.col("doc_id"), F.struct("*").alias("document")), "numbered")
+    classes = simhash.near_duplicates(rows.select(F.col("_id").alias("doc_id"), "document.text"), width=3, max_distance=2)
+    members = rows.select("_id", "doc_id").join(classes.select(F.col("doc_id").alias("_id"), "component_id"), "_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_id")).alias("first"))
+    return only_chosen(rows, first.select("first._id")).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_near_duplicates_keep_every_different_text(spark, table):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (5, None), (None, c)])
 
 
+def test_documents_are_not_shuffled_to_drop_near_duplicates(spark, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.createDataFrame(table([(1, _words(1)), (2, _words(1)), (3, _words(2))]).collect(), SCHEMA)
+    kept = pipeline.drop_near_duplicates(session, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
 def test_benchmark_items_in_ordinary_language_drop_nothing(spark, folder, table):
     item = _words(9, 20)
     documents = [(i, _words(i) + " water") for i in range(20, 28)] + [(1, _words(1) + " " + item), (1, _words(2)), (2, "say the magic red word now please"), (3, None)]
